@@ -14,6 +14,7 @@ from screenframe import CONTROL_LABEL
 from screenframe.functions.lookup import mask_array
 from screenframe.operators.matrix import counts_value_of, keep_genes, to_long
 from screenframe.operators.ranking import broadcast_if_small
+from screenframe.session import cut_lineage
 
 
 class NoControlCells(ValueError):
@@ -68,9 +69,9 @@ def control_percentile(
     thresholds = weighted.groupBy("gene_id").agg(
         F.percentile(F.col("value"), F.lit(percentile), F.col("freq")).alias("threshold")
     )
-    return thresholds.join(F.broadcast(genes.select("gene_id", "gene")), "gene_id").select(
+    return cut_lineage(thresholds.join(F.broadcast(genes.select("gene_id", "gene")), "gene_id").select(
         F.col("gene_id").cast("int"), "gene", F.col("threshold").cast("double")
-    )
+    ))
 
 
 def escaper_rules(targets: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenframe.operators.matrix import gene_sums
+from screenframe.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def triage_genes(
     """Decide the kept genes of the remaining ``genes`` over the remaining ``cells``."""
     spark = cells.sparkSession
     n = cells.count()
-    metrics = gene_metrics(cells, genes, n).cache()
+    metrics = cut_lineage(gene_metrics(cells, genes, n))
     target_ids = targets.select("gene_id").distinct()
     marker_ids = markers.select("gene_id").distinct()
     flagged = (
@@ -94,12 +95,12 @@ def triage_genes(
         .join(marker_ids.withColumn("_is_marker", F.lit(True)), "gene_id", "left")
     )
     rescue_t = F.lit(p.rescue_targets) & F.coalesce("_is_target", F.lit(False))
-    status = flagged.withColumn(
+    status = cut_lineage(flagged.withColumn(
         "status",
         F.when(F.col("adaptive"), F.lit("pass"))
         .when(rescue_t, F.lit("target"))
         .when(F.coalesce("_is_marker", F.lit(False)), F.lit("marker")),
-    ).drop("_is_target", "_is_marker")
+    ).drop("_is_target", "_is_marker"))
     rows = status.select("gene_id", "gene", "ambient", "adaptive", "status").collect()
     kept = sorted(int(r["gene_id"]) for r in rows if r["status"] is not None)
     rescued_t = sorted(((int(r["gene_id"]), r["gene"]) for r in rows if r["status"] == "target"), key=lambda t: t[1].encode())

@@ -17,7 +17,12 @@ BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise let the planner shuffle."""
+    """Broadcast ``df`` when a count proves it small; otherwise let the planner shuffle.
+
+    The table is checkpointed first, so the count and the join read it once and plans
+    that use it stay short.
+    """
+    df = cut_lineage(df)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

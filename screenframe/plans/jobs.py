@@ -202,3 +202,90 @@ def matrix_snapshot(cells: DataFrame, n_genes: int) -> DataFrame:
 
 def renumber_genes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gn.renumber_genes(load_triage(spark, data_dir).kept_genes)
+
+
+# --- phase 4 --------------------------------------------------------------------------
+
+from screenframe.functions.histogram import histogram  # noqa: E402
+from screenframe.operators import splits as sp  # noqa: E402
+from screenframe.sources.sinks import write_manifest, write_split_matrices  # noqa: E402
+
+
+def mean_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.mean_shift(load_triage(spark, data_dir).clean_cells)
+
+
+def quantile_bins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.quantile_bins(sp.mean_shift(load_triage(spark, data_dir).clean_cells))
+
+
+def split_test_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    bins = sp.quantile_bins(sp.mean_shift(load_triage(spark, data_dir).clean_cells))
+    return sp.split_test_labels(bins, 42).select("perturbation", "bin", "pool")
+
+
+def split_val_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    bins = sp.quantile_bins(sp.mean_shift(load_triage(spark, data_dir).clean_cells))
+    pool = sp.split_test_labels(bins, 42).filter(F.col("pool") == "train")
+    return sp.split_val_labels(pool, 42).select("perturbation", "split")
+
+
+def zero_shot_splits(spark: SparkSession, data_dir: str, seeds, name: str) -> DataFrame:
+    t = load_triage(spark, data_dir)
+    cells = t.clean_cells
+    label_splits = sp.zero_shot_label_splits(sp.mean_shift(cells), seeds)
+    members = sp.zero_shot_membership(cells, label_splits)
+    out = new_output_dir(spark, name)
+    write_split_matrices(members, out)
+    write_manifest(label_splits, out)
+    return members.select(F.col("seed").cast("int"), "split", F.col("cell_id").cast("long"))
+
+
+def zero_shot_split_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratified label split with seed 42; writes split matrices and the manifest."""
+    return zero_shot_splits(spark, data_dir, (42,), "zero_shot_split_run")
+
+
+def multi_seed_split_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-shot split for each of five seeds, each written under its own seed."""
+    return zero_shot_splits(spark, data_dir, sp.DEFAULT_SEEDS, "multi_seed_split_run")
+
+
+def cell_wise_membership(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    t = load_triage(spark, data_dir)
+    return t.clean_cells, sp.cell_wise_membership(t.clean_cells, seed)
+
+
+def cell_wise_split_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label's cells split into exact train / val / test shares; writes the splits."""
+    cells, members = cell_wise_membership(spark, data_dir)
+    split_cells = cells.join(members.select("seed", "split", "cell_id"), "cell_id")
+    write_split_matrices(split_cells, new_output_dir(spark, "cell_wise_split_run"))
+    return members.select(F.col("seed").cast("int"), "split", F.col("cell_id").cast("long"))
+
+
+def sample_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.sample_cells(load_triage(spark, data_dir).clean_cells, 100_000, 42)
+
+
+def sample_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.sample_values(load_triage(spark, data_dir).clean_cells, 100_000, 42).select(
+        F.col("cell_id").cast("long"), F.col("gene_id").cast("int"), F.col("value").cast("double")
+    )
+
+
+def report_split_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, members = cell_wise_membership(spark, data_dir)
+    return sp.split_summary(members)
+
+
+def report_shift_hist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = sp.mean_shift(load_triage(spark, data_dir).clean_cells)
+    bins = histogram(scores, "score", 50).select(
+        F.lit("bin").alias("kind"), F.col("bin").alias("idx"), "lo", "hi", "n"
+    )
+    edges = sp.bin_edges(scores, 4)
+    edge_rows = spark.createDataFrame(
+        [("edge", i, e, e, None) for i, e in enumerate(edges)], "kind string, idx int, lo double, hi double, n long"
+    )
+    return bins.unionByName(edge_rows)

@@ -19,6 +19,7 @@ from screenframe.operators import escapers as esc
 from screenframe.operators import genes as gn
 from screenframe.operators import qc
 from screenframe.operators.matrix import keep_genes, to_long
+from screenframe.session import cut_lineage
 from screenframe.sources.screen_rows import Ingested
 
 
@@ -67,12 +68,14 @@ class ScreenTriage:
 
     @cached_property
     def cells_p1(self) -> DataFrame:
-        return keep_genes(self.qc_kept, self.remaining_gene_ids, self.panel.size)
+        return keep_genes(self.qc_kept, self.remaining_gene_ids, self.panel.size).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     # phase 2 ---------------------------------------------------------------
     @cached_property
     def targets_p1(self) -> DataFrame:
-        return esc.perturbation_targets(self.cells_p1, self.genes_p1, self.p.control)
+        return cut_lineage(esc.perturbation_targets(self.cells_p1, self.genes_p1, self.p.control))
 
     @cached_property
     def thresholds(self) -> DataFrame:
@@ -91,7 +94,7 @@ class ScreenTriage:
 
     @cached_property
     def escaper_stats(self) -> DataFrame:
-        return esc.escaper_stats(self.flagged, self.p.control)
+        return cut_lineage(esc.escaper_stats(self.flagged, self.p.control))
 
     @cached_property
     def escaper_kept(self) -> DataFrame:
@@ -110,7 +113,7 @@ class ScreenTriage:
     # phase 3 ---------------------------------------------------------------
     @cached_property
     def targets_p2(self) -> DataFrame:
-        return esc.perturbation_targets(self.cells_p2, self.genes_p1, self.p.control)
+        return cut_lineage(esc.perturbation_targets(self.cells_p2, self.genes_p1, self.p.control))
 
     @cached_property
     def markers(self) -> DataFrame:
@@ -130,7 +133,9 @@ class ScreenTriage:
     @cached_property
     def clean_cells(self) -> DataFrame:
         """Cells after phase 2 restricted to kept genes: the clean matrix in cell-row form."""
-        return keep_genes(self.cells_p2, self.gene_triage.kept_ids, self.panel.size)
+        return keep_genes(self.cells_p2, self.gene_triage.kept_ids, self.panel.size).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     def clean_long(self) -> DataFrame:
         return to_long(self.clean_cells, "cell_id")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,7 +120,9 @@ def ingest_screen_rows(
         ).cast(COUNTS_TYPE).alias("counts"),
         *passthrough,
     )
-    return Ingested(cells=cells, quarantine=quarantine, panel=panel)
+    # Every later phase scans the accepted cells several times: keep them (spilling to
+    # disk if needed) rather than re-validating the raw rows for each statistic.
+    return Ingested(cells=cells.persist(StorageLevel.MEMORY_AND_DISK), quarantine=quarantine, panel=panel)
 
 
 def write_ingest(ing: Ingested, out_dir: str) -> dict[str, str]:
