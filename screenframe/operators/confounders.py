@@ -183,7 +183,10 @@ def dense_moments(dense_cells: DataFrame, by: list[str]) -> DataFrame:
 def per_group_arrays(table: DataFrame, by: list[str], cols: list[str]) -> DataFrame:
     """Turn ``(*by, pos, *cols)`` rows into one row per group with a position-aligned array per column."""
     packed = table.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("pos", *cols))).alias("_p"))
-    return packed.select(*by, *[F.transform("_p", lambda e, c=c: e[c]).alias(c) for c in cols])
+    def field(name: str):
+        return lambda e: e[name]
+
+    return packed.select(*by, *[F.transform("_p", field(c)).alias(c) for c in cols])
 
 
 def scale_clip(dense_cells: DataFrame, max_value: float = 10.0) -> DataFrame:
@@ -209,3 +212,12 @@ def dense_to_long(dense_cells: DataFrame, gene_ids: list[int], *keep: str) -> Da
     return dense_cells.select(*keep, F.posexplode("dense").alias("_pos", "value")).select(
         *keep, F.element_at(ids_arr, F.col("_pos") + 1).alias("gene_id"), "value"
     )
+
+
+def dense_to_counts(dense_cells: DataFrame, gene_ids: list[int]) -> DataFrame:
+    """Back to cell-row form: ``counts`` holds the non-zero dense values with their gene ids (row-local)."""
+    ids_arr = constant_array(sorted(int(x) for x in gene_ids), "int")
+    entries = F.transform(
+        "dense", lambda v, i: F.struct(F.element_at(ids_arr, i + 1).alias("gene_id"), v.alias("value"))
+    )
+    return dense_cells.withColumn("counts", F.filter(entries, lambda e: e["value"] != 0)).drop("dense")
