@@ -234,7 +234,7 @@ def zero_shot_splits(spark: SparkSession, data_dir: str, seeds, name: str) -> Da
     t = load_triage(spark, data_dir)
     cells = t.clean_cells
     label_splits = sp.zero_shot_label_splits(sp.mean_shift(cells), seeds)
-    members = sp.zero_shot_membership(cells, label_splits)
+    members = sp.zero_shot_membership(cells, label_splits, seeds=seeds)
     out = new_output_dir(spark, name)
     write_split_matrices(members, out)
     write_manifest(label_splits, out)
@@ -289,3 +289,91 @@ def report_shift_hist_job(spark: SparkSession, data_dir: str) -> DataFrame:
         [("edge", i, e, e, None) for i, e in enumerate(edges)], "kind string, idx int, lo double, hi double, n long"
     )
     return bins.unionByName(edge_rows)
+
+
+# --- other sources ----------------------------------------------------------------------
+
+from screenframe.sources.cache import cached_ingest  # noqa: E402
+from screenframe.sources.dense_rows import ingest_dense_rows  # noqa: E402
+from screenframe.sources.tables import table_path  # noqa: E402
+from screenframe.streaming.screen_stream import latest, run_stream  # noqa: E402
+
+
+def _typed_long(df: DataFrame) -> DataFrame:
+    return df.select(F.col("cell_id").cast("long"), F.col("gene_id").cast("int"), F.col("value").cast("double"))
+
+
+def ingest_dense_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate dense rows; write counts, cells and quarantine; return the counts."""
+    ing = ingest_dense_rows(read_table(spark, data_dir, "dense_cells"), load_panel(spark, data_dir))
+    paths = write_ingest(ing, new_output_dir(spark, "ingest_dense_rows"))
+    return _typed_long(spark.read.parquet(paths["counts"]))
+
+
+def ingest_cached_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screen-row ingest, stored once and reused while inputs and parameters are unchanged."""
+    inputs = [table_path(data_dir, "screen_cells"), table_path(data_dir, "gene_panel")]
+    params = {"label_col": "gene", "batch_col": "gem_group", "idx_col": "gene_idx", "value_col": "umi", "version": 1}
+
+    def build():
+        ing = load_ingest(spark, data_dir)
+        return {"counts": ing.long(), "cells": ing.cell_table(), "quarantine": ing.quarantine}
+
+    tables, _ = cached_ingest(spark, inputs, params, build)
+    return _typed_long(tables["counts"])
+
+
+def screen_rows_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen rows read as a stream of files; returns the latest accepted counts."""
+    out = new_output_dir(spark, "screen_rows_stream_ingest")
+    run_stream(spark, data_dir.rstrip("/"), "screen_cells.parquet", load_panel(spark, data_dir), out)
+    return _typed_long(latest(spark, out, "counts_log"))
+
+
+# --- end to end -------------------------------------------------------------------------
+
+from screenframe.plans.phases import PhaseParams, SplitPhases  # noqa: E402
+from screenframe.operators import metacells as mc  # noqa: E402
+from screenframe.session import cut_lineage  # noqa: E402
+
+
+def full_screen(spark: SparkSession, data_dir: str, out_dir: str, params: PhaseParams = PhaseParams(),
+                triage: TriageParams = TriageParams(), seed: int = 42) -> dict[str, str]:
+    """Phases 0–8: raw rows to saved metacell (or single-cell) splits and train centroids."""
+    t = load_triage(spark, data_dir, triage)
+    cells = t.clean_cells
+    label_splits = sp.zero_shot_label_splits(sp.mean_shift(cells, triage.control), (seed,))
+    members = sp.zero_shot_membership(cells, label_splits, triage.control, seeds=(seed,))
+    write_split_matrices(members, out_dir)
+    write_manifest(label_splits, out_dir)
+    split_cells = cut_lineage(members.drop("seed"))
+    ph = SplitPhases(split_cells, t.kept_genes, t.markers, t.panel.size, params)
+    paths = {}
+    if params.metacells_enabled:
+        meta = ph.metacells
+        paths.update(write_final_tables(meta, f"{out_dir}/final"))
+        mc.control_centroid(meta, params.control).write.mode("overwrite").parquet(f"{out_dir}/control_centroid")
+        mc.perturbed_centroid(meta, params.control).write.mode("overwrite").parquet(f"{out_dir}/perturbed_centroid")
+    else:
+        from screenframe.operators.confounders import dense_to_long
+        values = dense_to_long(ph.final_values, sorted(ph.features.core_ids), "split", "cell_id")
+        paths.update(write_final_tables(values, f"{out_dir}/final"))
+    return paths
+
+
+def write_final_tables(df: DataFrame, out_dir: str) -> dict[str, str]:
+    from screenframe.sources.sinks import write_final
+    return write_final(df, out_dir)
+
+
+def full_screen_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end run with default switches; returns the saved final rows."""
+    paths = full_screen(spark, data_dir, new_output_dir(spark, "full_screen_run"))
+    frames = [spark.read.parquet(p) for p in paths.values()]
+    if not frames:
+        return spark.createDataFrame([], "split string, perturbation string, metacell int, gene_id int, "
+                                         "mean double, n_cells_in_metacell long")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
