@@ -2,9 +2,8 @@
 
 Gene ids are positions ``0 .. G-1`` of the panel, so a per-gene parameter (a keep mask,
 a weight, a clip value) becomes one constant array that every row indexes with
-``get(array, gene_id)``.  The array is written as one delimited string cast to an array:
-the analyzer sees a single node and the optimizer folds it into one literal, so lookups
-need no join and no shuffle.  The panel is a
+``get(array, gene_id)``.  The array is an array literal that the optimizer folds into one
+constant, so lookups need no join and no shuffle.  The panel is a
 bounded dimension (it does not grow with the number of cells); ``MAX_GENES`` guards it.
 """
 
@@ -40,7 +39,7 @@ def constant_array(values: list, element_type: str) -> Column:
     """A foldable constant ``array<element_type>`` holding ``values``."""
     if not values:
         return F.array().cast(f"array<{element_type}>")
-    return F.split(F.lit(",".join(_text(v) for v in values)), ",").cast(f"array<{element_type}>")
+    return F.lit(list(values)).cast(f"array<{element_type}>")
 
 
 def mask_array(gene_ids: Iterable[int], n_genes: int) -> Column:

@@ -11,8 +11,10 @@ the sparse nor the dense matrix is ever shuffled.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from screenframe.functions.hashing import draw_order
 from screenframe.functions.lookup import constant_array
@@ -128,6 +130,35 @@ def _pinv_table(cells: DataFrame, s: str, g: str) -> DataFrame:
     return cells.sparkSession.createDataFrame(rows, schema)
 
 
+def _residual_rows(ids: list[int], s: str, g: str, keep: list[str]):
+    """Arrow-batch densifier: scatter each cell's stored values into its feature positions
+    and subtract the fitted ``b0 + b1·s + b2·g``."""
+    lookup = np.full(max(ids) + 1 if ids else 1, -1, dtype=np.int64)
+    lookup[np.asarray(ids, dtype=np.int64)] = np.arange(len(ids))
+
+    def run(batches):
+        for pdf in batches:
+            dense = []
+            for gi, vi, b0, b1, b2, sv, gv in zip(
+                pdf["_g"], pdf["_v"], pdf["_b0"], pdf["_b1"], pdf["_b2"], pdf[s], pdf[g]
+            ):
+                x = np.zeros(len(ids))
+                gi = np.asarray(gi, dtype=np.int64)
+                if len(gi):
+                    inside = gi < len(lookup)
+                    pos = np.full(len(gi), -1)
+                    pos[inside] = lookup[gi[inside]]
+                    ok = pos >= 0
+                    x[pos[ok]] = np.asarray(vi, float)[ok]
+                fit = np.asarray(b0, float) + np.asarray(b1, float) * float(sv) + np.asarray(b2, float) * float(gv)
+                dense.append(x - fit)
+            out = pdf[keep].copy()
+            out["dense"] = dense
+            yield out
+
+    return run
+
+
 def regress_covariates(cells: DataFrame, gene_ids: list[int], s: str = "S_score", g: str = "G2M_score") -> DataFrame:
     """Dense residuals of every feature gene on ``[1, s, g]``, per split.
 
@@ -163,14 +194,12 @@ def regress_covariates(cells: DataFrame, gene_ids: list[int], s: str = "S_score"
         F.transform("_c", lambda e: e["b1"]).alias("_b1"),
         F.transform("_c", lambda e: e["b2"]).alias("_b2"),
     ))
-    ids_arr = constant_array(ids, "int")
-    joined = cells.join(F.broadcast(arrays), "split").withColumn("_m", F.map_from_entries("counts"))
-    dense = F.transform(
-        ids_arr,
-        lambda gid, i: F.coalesce(F.element_at(F.col("_m"), gid), F.lit(0.0))
-        - (F.col("_b0")[i] + F.col("_b1")[i] * F.col(s) + F.col("_b2")[i] * F.col(g)),
-    )
-    return joined.withColumn("dense", dense).drop("_m", "_b0", "_b1", "_b2", "counts")
+    joined = cells.join(F.broadcast(arrays), "split").withColumn(
+        "_g", F.transform("counts", lambda e: e["gene_id"])
+    ).withColumn("_v", F.transform("counts", lambda e: e["value"])).drop("counts")
+    keep = [f for f in joined.schema.fields if f.name not in ("_g", "_v", "_b0", "_b1", "_b2")]
+    schema = StructType(keep + [StructField("dense", ArrayType(DoubleType()))])
+    return joined.mapInPandas(_residual_rows(ids, s, g, [f.name for f in keep]), schema)
 
 
 def dense_moments(dense_cells: DataFrame, by: list[str]) -> DataFrame:
