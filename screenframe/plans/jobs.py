@@ -18,6 +18,16 @@ from screenframe.plans.triage import ScreenTriage, TriageParams
 from screenframe.session import new_output_dir
 from screenframe.sources.screen_rows import Ingested, ingest_screen_rows, write_ingest
 from screenframe.sources.tables import read_table
+from screenframe.functions.histogram import histogram
+from screenframe.operators import metacells as mc
+from screenframe.operators import splits as sp
+from screenframe.plans.phases import PhaseParams, SplitPhases
+from screenframe.session import cut_lineage
+from screenframe.sources.cache import cached_ingest
+from screenframe.sources.dense_rows import ingest_dense_rows
+from screenframe.sources.sinks import write_manifest, write_split_matrices
+from screenframe.sources.tables import table_path
+from screenframe.streaming.screen_stream import latest, run_stream
 
 
 # --- shared builders ------------------------------------------------------------------
@@ -206,9 +216,6 @@ def renumber_genes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- phase 4 --------------------------------------------------------------------------
 
-from screenframe.functions.histogram import histogram  # noqa: E402
-from screenframe.operators import splits as sp  # noqa: E402
-from screenframe.sources.sinks import write_manifest, write_split_matrices  # noqa: E402
 
 
 def mean_shift_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,10 +300,6 @@ def report_shift_hist_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- other sources ----------------------------------------------------------------------
 
-from screenframe.sources.cache import cached_ingest  # noqa: E402
-from screenframe.sources.dense_rows import ingest_dense_rows  # noqa: E402
-from screenframe.sources.tables import table_path  # noqa: E402
-from screenframe.streaming.screen_stream import latest, run_stream  # noqa: E402
 
 
 def _typed_long(df: DataFrame) -> DataFrame:
@@ -332,9 +335,6 @@ def screen_rows_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- end to end -------------------------------------------------------------------------
 
-from screenframe.plans.phases import PhaseParams, SplitPhases  # noqa: E402
-from screenframe.operators import metacells as mc  # noqa: E402
-from screenframe.session import cut_lineage  # noqa: E402
 
 
 def full_screen(spark: SparkSession, data_dir: str, out_dir: str, params: PhaseParams = PhaseParams(),
