@@ -31,3 +31,30 @@ p AS (SELECT *, CASE WHEN (SELECT count(*) FROM cells) = 0 THEN 0.0
 SELECT step_no, step, n_cells, pct,
        CASE WHEN pct > 80 THEN 'high' WHEN pct > 50 THEN 'medium' WHEN pct > 30 THEN 'low' ELSE 'critical' END AS band
 FROM p"""
+
+
+def _histogram_sql(values_cte: str, n_bins: int, extra: str = "") -> str:
+    """Equal-width bins over ``v`` from ``vals``: last bin closed, empty bins kept, all in bin 0 when constant."""
+    return f""",
+vals AS ({values_cte}),
+r AS (SELECT min(v) AS mn, max(v) AS mx FROM vals),
+b AS (SELECT CASE WHEN r.mx = r.mn THEN 0
+                  ELSE least(CAST(floor((v - r.mn) / ((r.mx - r.mn) / {n_bins})) AS INTEGER), {n_bins - 1}) END AS bin
+      FROM vals, r),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range({n_bins}))
+SELECT g.bin, r.mn + g.bin * ((r.mx - r.mn) / {n_bins}) AS lo,
+       CASE WHEN g.bin = {n_bins - 1} THEN r.mx ELSE r.mn + (g.bin + 1) * ((r.mx - r.mn) / {n_bins}) END AS hi,
+       coalesce(c.n, 0) AS n{extra}
+FROM g CROSS JOIN r LEFT JOIN c USING (bin)"""
+
+
+REPORT_GROUP_SIZE_HIST_SQL = TRIAGE_CTES + _histogram_sql(
+    "SELECT CAST(n_cells AS DOUBLE) AS v FROM sizes", 80,
+    ", (SELECT count(*) FROM sizes WHERE n_cells < 50) AS n_below",
+)
+
+REPORT_GENE_MEAN_HIST_SQL = TRIAGE_CTES + _histogram_sql(
+    "SELECT ln(1 + coalesce(sum(x3.value), 0) / (SELECT count(*) FROM cells2)) AS v "
+    "FROM kept_genes k LEFT JOIN x3 USING (gene_id) GROUP BY k.gene_id", 100,
+)

@@ -16,3 +16,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql, rel=1e-9, abs_=1e-9)
+
+
+HIST_CASES = [
+    (rj.report_group_size_hist_job, q.REPORT_GROUP_SIZE_HIST_SQL),
+    (rj.report_gene_mean_hist_job, q.REPORT_GENE_MEAN_HIST_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", HIST_CASES, ids=[c[0].__name__ for c in HIST_CASES])
+def test_histograms_match_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql, rel=1e-9, abs_=1e-9)
