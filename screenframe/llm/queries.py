@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, labelled, packing, quality, simhash, toxicity
+from . import (
+    chat_format, decontamination, labelled, licences, packing, quality, sharding, simhash, token_counts, toxicity,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +66,49 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, weights, F.col("source"), F.col("lang"))
     return scored.select("doc_id", labelled.held_out(F.col("doc_id")).alias("held_out"), "evidence", "site",
                          "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its shard of 16 and slot there, shards being equal in rows."""
+    return sharding.shard_rows(_table(spark, data_dir, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the licence sentences in its text and the licences that they make up."""
+    return licences.scan_licences(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vector_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read turns and loss text back from the result, and digest them."""
+
+    @F.arrow_udf("struct<n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,formatted_chars:bigint>")
+    def digest(formatted: pa.Array, loss: pa.Array) -> pa.Array:
+        out = []
+        for text, spans in zip(formatted.to_pylist(), loss.to_pylist()):
+            read = chat_format.read_turns(text)
+            lines = "".join(f"{role}\n{said}\n" for role, said in read)
+            learned = chat_format.read_loss_text(text, spans)
+            out.append({"n_turns": len(read), "turns_sha256": hashlib.sha256(lines.encode()).hexdigest(),
+                        "loss_chars": len(learned), "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
+                        "formatted_chars": len(text)})
+        kinds = {"n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
+                 "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
+        return pa.array(out, pa.struct(list(kinds.items())))
+
+    done = chat_format.format_conversations(turns)
+    return done.select("conv_id", digest("formatted", "loss").alias("d")).select("conv_id", "d.*")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its bytes and tokens, and whether it has more than 1,024 tokens."""
+    tokens = token_counts.count_tokens(F.col("text"), _tokenizer("byte_bpe_50k.json"))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > 1024)
