@@ -30,7 +30,7 @@ PARTITION_PIECES = 20_000
 
 _PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 _MARKS = b".,!?;:%$&*#|"
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 250_000
 
 
 class WordIds(dict):

@@ -27,7 +27,7 @@ BUCKETS = 1 << 20
 KEPT_TERMS = 512
 _FACTORS = 8
 _PREFIXES = (4, 5, 6)
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 250_000
 
 _LETTERS = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
