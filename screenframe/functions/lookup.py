@@ -2,67 +2,44 @@
 
 Gene ids are positions ``0 .. G-1`` of the panel, so a per-gene parameter (a keep mask,
 a weight, a clip value) becomes one constant array that every row indexes with
-``get(array, gene_id)``.  The array is an array literal that the optimizer folds into one
-constant, so lookups need no join and no shuffle.  The panel is a
-bounded dimension (it does not grow with the number of cells); ``MAX_GENES`` guards it.
+``get(array, gene_id)``.  The array is a literal, so lookups need no join and no shuffle.  The
+panel is a bounded dimension: it does not grow with the number of cells.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_GENES = 200_000
-
-
-def _check(n_genes: int) -> None:
-    if n_genes > MAX_GENES:
-        raise ValueError(f"gene panel of {n_genes} genes exceeds the lookup bound {MAX_GENES}")
-
-
-def _text(v) -> str:
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return "Infinity" if v > 0 else "-Infinity"
-        return repr(v)
-    return str(int(v))
-
 
 def constant_array(values: list, element_type: str) -> Column:
-    """A foldable constant ``array<element_type>`` holding ``values``."""
-    if not values:
+    """A foldable constant ``array<element_type>`` holding ``values``.
+
+    The values cross to the JVM as one block of bytes, not one by one.
+    """
+    if not len(values):
         return F.array().cast(f"array<{element_type}>")
-    return F.lit(list(values)).cast(f"array<{element_type}>")
+    context = SparkContext._active_spark_context
+    jvm, block = context._jvm, np.asarray(values, ">f8").tobytes()
+    numbers = context._gateway.new_array(jvm.double, len(values))
+    jvm.java.nio.ByteBuffer.wrap(block).asDoubleBuffer().get(numbers)
+    return Column(jvm.org.apache.spark.sql.functions.lit(numbers)).cast(f"array<{element_type}>")
 
 
 def mask_array(gene_ids: Iterable[int], n_genes: int) -> Column:
     """Boolean array with ``True`` at the given gene ids."""
-    _check(n_genes)
-    mask = [False] * n_genes
-    for g in gene_ids:
-        mask[int(g)] = True
+    mask = np.zeros(n_genes)
+    mask[[int(g) for g in gene_ids]] = 1
     return constant_array(mask, "boolean")
 
 
 def value_array(values: Mapping[int, float], n_genes: int, default: float = 0.0) -> Column:
     """Double array holding ``values[g]`` at position ``g`` and ``default`` elsewhere."""
-    _check(n_genes)
-    arr = [float(default)] * n_genes
-    for g, v in values.items():
-        arr[int(g)] = float(v)
-    return constant_array(arr, "double")
-
-
-def int_array(values: Mapping[int, int], n_genes: int, default: int = -1) -> Column:
-    _check(n_genes)
-    arr = [int(default)] * n_genes
+    array = np.full(n_genes, float(default))
     for g, v in values.items():
-        arr[int(g)] = int(v)
-    return constant_array(arr, "int")
+        array[int(g)] = float(v)
+    return constant_array(array, "double")

@@ -194,7 +194,22 @@ def regress_covariates(cells: DataFrame, gene_ids: list[int], s: str = "S_score"
         F.transform("_c", lambda e: e["b1"]).alias("_b1"),
         F.transform("_c", lambda e: e["b2"]).alias("_b2"),
     ))
-    joined = cells.join(F.broadcast(arrays), "split").withColumn(
+    return _subtract_fit(cells.join(F.broadcast(arrays), "split"), ids, s, g)
+
+
+def dense_rows(cells: DataFrame, gene_ids: list[int], s: str = "S_score", g: str = "G2M_score") -> DataFrame:
+    """Dense values of every feature gene as they are, in the form that ``regress_covariates`` returns."""
+    ids = sorted(int(x) for x in gene_ids)
+    for score in (s, g):
+        cells = cells.withColumn(score, F.coalesce(F.nanvl(score, F.lit(0.0)), F.lit(0.0)))
+    for i in range(3):
+        cells = cells.withColumn(f"_b{i}", F.array_repeat(F.lit(0.0), len(ids)))
+    return _subtract_fit(cells, ids, s, g)
+
+
+def _subtract_fit(cells: DataFrame, ids: list[int], s: str, g: str) -> DataFrame:
+    """Dense rows less what the coefficient arrays ``_b0``, ``_b1`` and ``_b2`` explain."""
+    joined = cells.withColumn(
         "_g", F.transform("counts", lambda e: e["gene_id"])
     ).withColumn("_v", F.transform("counts", lambda e: e["value"])).drop("counts")
     keep = [f for f in joined.schema.fields if f.name not in ("_g", "_v", "_b0", "_b1", "_b2")]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenframe.functions.lookup import MAX_GENES, mask_array, value_array
+from screenframe.functions.lookup import mask_array, value_array
 
 COUNTS_TYPE = "array<struct<gene_id:int,value:double>>"
 
@@ -36,8 +36,6 @@ class GenePanel:
             F.count_if(F.col("gene").isNull() | F.col("gene_id").isNull()).alias("n_null"),
         ).first()
         n = int(stats["n"])
-        if n > MAX_GENES:
-            raise ValueError(f"gene panel has {n} rows; more than {MAX_GENES} is not supported")
         if stats["n_null"]:
             raise ValueError("gene panel has null gene ids or symbols")
         if n and (stats["n_ids"] != n or stats["lo"] != 0 or stats["hi"] != n - 1):

@@ -14,9 +14,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -187,54 +184,28 @@ def _path_exists(spark, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def input_fingerprint(df: DataFrame, params: dict) -> str:
-    """A digest of the plan that produced ``df`` (its input files and operators) and the parameters."""
-    plan = df._jdf.queryExecution().analyzed().toString()
-    files = []
-    spark = df.sparkSession
-    for f in sorted(df.inputFiles()):
-        p = spark._jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p)
-        files.append((f, int(st.getLen()), int(st.getModificationTime())))
-    blob = json.dumps({"plan": plan, "files": files, "params": params}, sort_keys=True, default=str)
-    return hashlib.sha256(blob.encode()).hexdigest()[:24]
-
-
-def aggregate_resumable(
-    cells: DataFrame,
-    assignment: DataFrame,
-    store: str,
-    n_buckets: int = 16,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """``aggregate`` committed per label bucket under ``store``; committed buckets are reused.
+def commit_bucket(cells: DataFrame, assignment: DataFrame, store: str, bucket: int, n_buckets: int) -> None:
+    """Aggregate one bucket of labels into ``store``, unless it is there already.
 
-    ``store`` must be specific to the inputs and parameters (see ``input_fingerprint``).
-    A bucket counts as committed only when its marker exists, and the marker is written
-    after the bucket's data, so a stop between the two recomputes that bucket.
-    ``stop_after`` ends the run after that many new commits (to exercise restarts).
+    The marker of a bucket is written after its data, so a stop between the two recomputes it.
     """
-    spark = cells.sparkSession
-    bucket = F.pmod(F.xxhash64("perturbation"), F.lit(n_buckets)).cast("int")
-    done = 0
-    for b in range(n_buckets):
-        marker = f"{store}/_committed/bucket={b}"
-        if _path_exists(spark, marker):
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        part_cells = cells.filter(bucket == b)
-        part_assign = assignment.filter(bucket == b)
-        aggregate(part_cells, part_assign).write.mode("overwrite").parquet(f"{store}/data/bucket={b}")
-        spark.createDataFrame([(b,)], "bucket int").write.mode("overwrite").json(marker)
-        done += 1
-    committed = [b for b in range(n_buckets) if _path_exists(spark, f"{store}/_committed/bucket={b}")]
-    if not committed:
-        return spark.createDataFrame(
-            [], "split string, perturbation string, metacell int, gene_id int, mean double, n_cells_in_metacell long"
-        )
-    paths = [f"{store}/data/bucket={b}" for b in committed]
-    return spark.read.parquet(*paths).select(
+    spark, marker = cells.sparkSession, f"{store}/_committed/bucket={bucket}"
+    if _path_exists(spark, marker):
+        return
+    inside = F.pmod(F.xxhash64("perturbation"), F.lit(n_buckets)) == bucket
+    aggregate(cells.filter(inside), assignment.filter(inside)).write.mode("overwrite").parquet(
+        f"{store}/data/bucket={bucket}")
+    spark.createDataFrame([(bucket,)], "bucket int").write.mode("overwrite").json(marker)
+
+
+def aggregate_resumable(cells: DataFrame, assignment: DataFrame, store: str, n_buckets: int = 16) -> DataFrame:
+    """``aggregate``, committed per bucket of labels under ``store``; committed buckets are reused.
+
+    ``store`` must be specific to the source files and parameters (``sources.cache.file_fingerprint``).
+    """
+    for bucket in range(n_buckets):
+        commit_bucket(cells, assignment, store, bucket, n_buckets)
+    return cells.sparkSession.read.parquet(*[f"{store}/data/bucket={b}" for b in range(n_buckets)]).select(
         "split", "perturbation", "metacell", "gene_id", "mean", "n_cells_in_metacell"
     )
 

@@ -6,6 +6,8 @@ root (``spark.checkpoint.dir``) and return what was computed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from screenframe.operators import genes as gn
 from screenframe.operators import qc
 from screenframe.operators.matrix import GenePanel
 from screenframe.plans.triage import ScreenTriage, TriageParams
-from screenframe.session import new_output_dir
+from screenframe.session import new_output_dir, work_root
 from screenframe.sources.screen_rows import Ingested, ingest_screen_rows, write_ingest
 from screenframe.sources.tables import read_table
 from screenframe.functions.histogram import histogram
@@ -244,7 +246,7 @@ def zero_shot_splits(spark: SparkSession, data_dir: str, seeds, name: str) -> Da
     members = sp.zero_shot_membership(cells, label_splits, seeds=seeds)
     out = new_output_dir(spark, name)
     write_split_matrices(members, out)
-    write_manifest(label_splits, out)
+    write_manifest(label_splits, seeds, out)
     return members.select(F.col("seed").cast("int"), "split", F.col("cell_id").cast("long"))
 
 
@@ -328,7 +330,8 @@ def ingest_cached_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_rows_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen rows read as a stream of files; returns the latest accepted counts."""
-    out = new_output_dir(spark, "screen_rows_stream_ingest")
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    out = f"{work_root(spark)}/screen_rows_stream_ingest/{source}"  # a later call goes on from here
     run_stream(spark, data_dir.rstrip("/"), "screen_cells.parquet", load_panel(spark, data_dir), out)
     return _typed_long(latest(spark, out, "counts_log"))
 
@@ -345,7 +348,7 @@ def full_screen(spark: SparkSession, data_dir: str, out_dir: str, params: PhaseP
     label_splits = sp.zero_shot_label_splits(sp.mean_shift(cells, triage.control), (seed,))
     members = sp.zero_shot_membership(cells, label_splits, triage.control, seeds=(seed,))
     write_split_matrices(members, out_dir)
-    write_manifest(label_splits, out_dir)
+    write_manifest(label_splits, [seed], out_dir)
     split_cells = cut_lineage(members.drop("seed"))
     ph = SplitPhases(split_cells, t.kept_genes, t.markers, t.panel.size, params)
     paths = {}

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
+from screenframe.functions.lookup import constant_array
 from screenframe.operators import batch as bt
 from screenframe.operators import confounders as cf
 from screenframe.operators import embedding as emb
@@ -134,13 +135,14 @@ class SplitPhases:
 
     @cached_property
     def regressed(self) -> DataFrame:
-        """Dense residuals; skipped (densified values) when regression is off or every phase is unknown."""
-        cells = self.scored
-        skip = (not self.p.regress_cell_cycle) or cells.filter(F.col("phase") != "unknown").limit(1).count() == 0
-        if skip:
-            cells = cells.withColumn("S_score", F.lit(0.0)).withColumn("G2M_score", F.lit(0.0))
-        out = cf.regress_covariates(cells, self.features.ids)
-        return cut_lineage(out)
+        """Dense residuals; values stay as they are with regression off and in splits without a known phase."""
+        cells, ids, known = self.scored, self.features.ids, []
+        if self.p.regress_cell_cycle:
+            known = [r[0] for r in cells.filter(F.col("phase") != "unknown").select("split").distinct().collect()]
+        rest = cf.dense_rows(cells.filter(~F.col("split").isin(known)), ids)
+        if not known:
+            return cut_lineage(rest)
+        return cut_lineage(cf.regress_covariates(cells.filter(F.col("split").isin(known)), ids).unionByName(rest))
 
     @cached_property
     def scaled(self) -> DataFrame:
@@ -160,43 +162,44 @@ class SplitPhases:
     def route(self) -> DataFrame:
         return bt.batch_route(self.scaled, self.p.batch_enabled, self.p.batch_method)
 
+    def _splits(self, df: DataFrame, action: str) -> DataFrame:
+        """Rows of the splits that take this way through batch correction."""
+        return df.filter(F.col("split").isin([r["split"] for r in self.route.collect() if r["action"] == action]))
+
+    @cached_property
+    def corrected_values(self) -> DataFrame:
+        """Dense values after batch correction.
+
+        Only splits that go to Harmony are scaled and clipped; ComBat corrects the values themselves, and
+        splits without correction keep them.
+        """
+        return cut_lineage(self._splits(self.scaled, "harmony").unionByName(
+            bt.combat(self._splits(self.regressed, "combat"))).unionByName(self._splits(self.regressed, "pass")))
+
     @cached_property
-    def corrected(self) -> DataFrame:
-        """Per split: the Harmony embedding, or ComBat values, or the data passed through."""
-        actions = {r["split"]: r["action"] for r in self.route.collect()}
-        harmony_splits = [s for s, a in actions.items() if a == "harmony"]
-        combat_splits = [s for s, a in actions.items() if a == "combat"]
-        if harmony_splits:
-            part = self.embedded.filter(F.col("split").isin(harmony_splits))
-            rest = self.embedded.filter(~F.col("split").isin(harmony_splits))
-            return cut_lineage(bt.harmony(part).unionByName(rest))
-        if combat_splits:
-            part = self.scaled.filter(F.col("split").isin(combat_splits))
-            rest = self.scaled.filter(~F.col("split").isin(combat_splits))
-            return cut_lineage(bt.combat(part).unionByName(rest))
-        return self.embedded
+    def corrected_embedding(self) -> DataFrame:
+        """Cell embedding after batch correction: Harmony's own, else that of the corrected values."""
+        by_harmony = self._splits(self.embedded, "harmony")
+        values = self.corrected_values.join(by_harmony.select("split").distinct(), "split", "left_anti")
+        rest = emb.pca_embed(values, emb.pca_axes(values, self.p.n_components)).join(
+            values.select("split", "cell_id", "perturbation", "batch"), ["split", "cell_id"])
+        if by_harmony.isEmpty():
+            return cut_lineage(rest)
+        return cut_lineage(bt.harmony(by_harmony).unionByName(rest))
 
     @cached_property
     def final_values(self) -> DataFrame:
         """Values after phase 7 with ghost genes pruned, as dense cell rows over core genes."""
-        src = self.scaled
-        if self.p.batch_method == "combat" and "dense" in self.corrected.columns:
-            src = self.corrected
-        core_pos = [i for i, g in enumerate(self.features.ids) if g in set(self.features.core_ids)]
-        return src.withColumn("dense", F.array(*[F.col("dense")[i] for i in core_pos]) if core_pos
-                              else F.array().cast("array<double>"))
+        core = set(self.features.core_ids)
+        places = [i for i, g in enumerate(self.features.ids) if g in core]
+        return self.corrected_values.withColumn(
+            "dense", F.transform(constant_array(places, "int"), lambda i: F.col("dense")[i]))
 
     # phase 8 ---------------------------------------------------------------
-    @cached_property
-    def embedding_for_metacells(self) -> DataFrame:
-        if "embedding" in self.corrected.columns:
-            return self.corrected
-        return self.embedded
-
     @cached_property
     def metacell_assignment(self) -> DataFrame:
         return cut_lineage(mc.assign_kmeans(
-            self.embedding_for_metacells.select("split", "perturbation", "cell_id", "embedding"),
+            self.corrected_embedding.select("split", "perturbation", "cell_id", "embedding"),
             self.p.cells_per_metacell, self.p.seed,
         ))
 

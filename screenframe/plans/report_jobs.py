@@ -92,9 +92,9 @@ def _screen_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = pf.profile_columns(_screen_values(spark, data_dir), "screen_cells", 4)
+    cells = pf.profile_columns(_screen_values(spark, data_dir), "screen_cells", SCREEN_METADATA, 4)
     panel = pf.profile_columns(
-        pf.metadata_values(read_table(spark, data_dir, "gene_panel"), "gene_id", PANEL_METADATA), "gene_panel", 3
+        pf.metadata_values(read_table(spark, data_dir, "gene_panel"), "gene_id", PANEL_METADATA), "gene_panel", PANEL_METADATA, 3
     )
     return cells.unionByName(panel)
 

@@ -7,7 +7,7 @@ what the matching job returns.
 from screenframe.plans.triage_sql import TRIAGE_CTES
 
 LABEL_VALUE_COUNTS_SQL = """
-WITH per AS (SELECT DISTINCT cell_id, gene AS label FROM screen_cells WHERE gene IS NOT NULL),
+WITH per AS (SELECT cell_id, min(gene) AS label FROM screen_cells WHERE gene IS NOT NULL GROUP BY cell_id),
 c AS (SELECT label, count(*) AS n_cells FROM per GROUP BY label)
 SELECT label, n_cells, 100.0 * n_cells / (SELECT count(*) FROM per) AS pct,
        lower(replace(replace(label, '-', '_'), ' ', '_')) IN

@@ -18,8 +18,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from screenframe.operators.matrix import COUNTS_TYPE, GenePanel, to_long
 from screenframe.operators.ranking import broadcast_if_small
@@ -64,14 +65,24 @@ def row_fault(idx: str, vals: str, label: str, n_genes: int):
     )
 
 
+def _row_hash(raw: DataFrame) -> Column:
+    """Hash of a whole row that also tells where its nulls are, which plain hashing skips."""
+    parts = []
+    for field in raw.schema.fields:
+        c = F.col(field.name)
+        parts += [c, c.isNull()]
+        if isinstance(field.dataType, ArrayType):
+            parts.append(F.transform(c, lambda x: x.isNull()))
+    return F.xxhash64(*parts)
+
+
 def resolve_repeats(raw: DataFrame, key: str = "cell_id") -> tuple[DataFrame, DataFrame]:
     """Split raw rows into (one row per key, conflicting rows).
 
     Identical repeats collapse to one row; keys delivered with differing rows go to the
     second frame whole.  Only keys seen more than once are shuffled with their content.
     """
-    content = [c for c in raw.columns]
-    hashed = raw.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in content]))
+    hashed = raw.withColumn("_row_hash", _row_hash(raw))
     repeats = cut_lineage(
         hashed.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n_rows"), F.count_distinct("_row_hash").alias("_n_versions"))
