@@ -4,9 +4,8 @@
 * ``combat`` is the empirical-Bayes location/scale adjustment of gene values; its fit
   needs only per (split, batch, gene) moments, and the shrinkage iterates on that small
   table, one grouped task per (split, batch).
-* ``harmony`` corrects the cell embedding by soft clustering with a batch-diversity
-  penalty and per-cluster ridge regression.  Every round is one pass over the cells that
-  returns cluster-by-batch sums; the model (centroids and corrections) is broadcast.
+
+The correction of embeddings is in ``harmony``.
 """
 
 from __future__ import annotations
@@ -16,7 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenframe.operators.blocks import MODEL_BYTES
 from screenframe.operators.confounders import dense_moments, per_group_arrays
+from screenframe.operators.ranking import broadcast_if_small
 from screenframe.session import cut_lineage
 
 METHODS = ("harmony", "combat")
@@ -115,7 +116,9 @@ def combat(dense_cells: DataFrame, batch_col: str = "batch") -> DataFrame:
         "batch", "_b"
     )
     gene_arrays = cut_lineage(per_group_arrays(gene, ["split"], ["alpha", "sigma"]))
-    joined = cells.join(F.broadcast(gene_arrays), "split", "left").join(F.broadcast(batch_arrays), ["split", "_b"], "left")
+    width = cells.select(F.size("dense")).first()
+    lanes = broadcast_if_small(batch_arrays, MODEL_BYTES // (16 * max(1, width[0] if width else 1)))
+    joined = cells.join(F.broadcast(gene_arrays), "split", "left").join(lanes, ["split", "_b"], "left")
     adjust = F.transform(
         "dense",
         lambda v, i: F.when(
@@ -126,198 +129,3 @@ def combat(dense_cells: DataFrame, batch_col: str = "batch") -> DataFrame:
         ),
     )
     return joined.withColumn("dense", adjust).drop("_b", "alpha", "sigma", "gamma", "delta2")
-
-
-# --- Harmony -----------------------------------------------------------------------------
-
-def _harmony_stats(n_batches: int, sigma: float, theta: float, with_regression: bool):
-    """One pass: soft assignments of each cell and the sums the model update needs."""
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for split, grp in pdf.groupby("split"):
-                model = grp["_model"].iloc[0]
-                y = _mat(model["centroids"])                         # K × d, unit rows
-                pen = _mat(model["penalty"])                         # K × B
-                z = np.stack(grp["embedding"].to_numpy()).astype(float)
-                zn = z / np.maximum(np.linalg.norm(z, axis=1, keepdims=True), 1e-12)
-                b = grp["_bidx"].to_numpy(int)
-                logits = -2.0 * (1.0 - zn @ y.T) / sigma + theta * np.log(pen[:, b].T)
-                logits -= logits.max(axis=1, keepdims=True)
-                r = np.exp(logits)
-                r /= r.sum(axis=1, keepdims=True)                     # N × K
-                onehot = np.zeros((len(b), n_batches))
-                onehot[np.arange(len(b)), b] = 1.0
-                rec = {"split": split, "ry": (r.T @ zn).ravel().tolist(), "o": (r.T @ onehot).ravel().tolist()}
-                if with_regression:
-                    phi = np.hstack([np.ones((len(b), 1)), onehot])      # N × (B+1)
-                    k = r.shape[1]
-                    rec["pp"] = np.einsum("nk,ni,nj->kij", r, phi, phi).reshape(k, -1).ravel().tolist()
-                    rec["pz"] = np.einsum("nk,ni,nd->kid", r, phi, z).reshape(k, -1).ravel().tolist()
-                out.append(rec)
-            if out:
-                yield pd.DataFrame(out)
-
-    return run
-
-
-def harmony(
-    embedded: DataFrame,
-    batch_col: str = "batch",
-    n_clusters: int | None = None,
-    sigma: float = 0.1,
-    theta: float = 2.0,
-    ridge: float = 1.0,
-    max_rounds: int = 10,
-    seed: int = 0,
-) -> DataFrame:
-    """Harmony-corrected embeddings, per split (cells without a batch keep theirs).
-
-    Each round soft-assigns cells to ``K`` clusters with a penalty favouring clusters
-    where the cell's batch is under-represented, then updates centroids.  Finally, per
-    cluster, a ridge regression of the embedding on batch indicators (unpenalised
-    intercept) is fitted with the soft weights and the batch terms are subtracted.
-    """
-    spark = embedded.sparkSession
-    cells = embedded.withColumn("_b", F.col(batch_col).cast("string"))
-    levels = cut_lineage(
-        cells.filter(F.col("_b").isNotNull()).groupBy("split", "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    )
-    level_rows = levels.collect()
-    per_split: dict[str, list] = {}
-    for r in level_rows:
-        per_split.setdefault(r["split"], []).append((r["_b"], int(r["_nb"])))
-    if not per_split:
-        return embedded
-    idx_rows = []
-    for split, items in per_split.items():
-        for i, (b, _) in enumerate(sorted(items)):
-            idx_rows.append((split, b, i))
-    idx = spark.createDataFrame(idx_rows, "split string, _b string, _bidx int")
-    work = cut_lineage(cells.join(F.broadcast(idx), ["split", "_b"], "inner").select(
-        "split", "cell_id", "embedding", "_bidx"
-    ))
-    state = {}
-    for split, items in per_split.items():
-        items = sorted(items)
-        n = sum(c for _, c in items)
-        k = n_clusters or max(1, min(100, int(round(n / 30.0))))
-        seeds = (
-            work.filter(F.col("split") == split)
-            .orderBy(F.xxhash64(F.lit(seed), F.col("cell_id")), "cell_id")
-            .limit(k)
-            .select("embedding")
-            .collect()
-        )
-        y = np.array([np.asarray(s[0], float) for s in seeds])
-        y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-12)
-        share = np.array([c for _, c in items], float) / n
-        state[split] = {"k": len(y), "y": y, "share": share, "pen": np.ones((len(y), len(items)))}
-    n_b = max(len(v) for v in per_split.values())
-    schema = "split string, ry array<double>, o array<double>, pp array<double>, pz array<double>"
-
-    def model_frame():
-        rows = []
-        for split, st in state.items():
-            pen = np.ones((st["k"], n_b))
-            pen[:, : st["pen"].shape[1]] = st["pen"]
-            rows.append((split, {"centroids": st["y"].tolist(), "penalty": pen.tolist()}))
-        return spark.createDataFrame(
-            rows, "split string, _model struct<centroids:array<array<double>>, penalty:array<array<double>>>"
-        )
-
-    def one_pass(with_regression: bool):
-        joined = work.join(F.broadcast(model_frame()), "split")
-        res = joined.mapInPandas(_harmony_stats(n_b, sigma, theta, with_regression), schema if with_regression else
-                                 "split string, ry array<double>, o array<double>")
-        sums = {}
-        for r in res.collect():
-            acc = sums.setdefault(r["split"], {})
-            for key in ("ry", "o", "pp", "pz"):
-                if key in r and r[key] is not None:
-                    v = np.asarray(r[key], float)
-                    acc[key] = acc[key] + v if key in acc else v
-        return sums
-
-    for _ in range(max_rounds):
-        sums = one_pass(False)
-        moved = 0.0
-        for split, st in state.items():
-            if split not in sums:
-                continue
-            k, d = st["y"].shape
-            ry = sums[split]["ry"].reshape(k, d)
-            o = sums[split]["o"].reshape(k, n_b)[:, : len(st["share"])]
-            y_new = ry / np.maximum(np.linalg.norm(ry, axis=1, keepdims=True), 1e-12)
-            moved = max(moved, float(np.max(np.abs(y_new - st["y"]))))
-            e = o.sum(axis=1, keepdims=True) * st["share"][None, :]
-            st["y"], st["pen"] = y_new, (e + 1.0) / (o + 1.0)
-        if moved < 1e-4:
-            break
-    sums = one_pass(True)
-    corr_rows = []
-    for split, st in state.items():
-        if split not in sums:
-            continue
-        k, d = st["y"].shape
-        p = n_b + 1
-        pp = sums[split]["pp"].reshape(k, p, p)
-        pz = sums[split]["pz"].reshape(k, p, d)
-        lam = np.eye(p) * ridge
-        lam[0, 0] = 0.0
-        betas = np.stack([np.linalg.pinv(pp[c] + lam) @ pz[c] for c in range(k)])   # K × p × d
-        betas[:, 0, :] = 0.0
-        corr_rows.append((split, {"centroids": st["y"].tolist(), "penalty": _pad(st["pen"], n_b).tolist()},
-                          betas.reshape(k, -1).tolist()))
-    model = spark.createDataFrame(
-        corr_rows,
-        "split string, _model struct<centroids:array<array<double>>, penalty:array<array<double>>>, "
-        "_beta array<array<double>>",
-    )
-    corrected = work.join(F.broadcast(model), "split").mapInPandas(
-        _harmony_apply(n_b, sigma, theta), "split string, cell_id long, embedding array<double>"
-    )
-    untouched = embedded.join(corrected.select("split", "cell_id"), ["split", "cell_id"], "left_anti")
-    return untouched.unionByName(
-        embedded.drop("embedding").join(corrected, ["split", "cell_id"]), allowMissingColumns=False
-    )
-
-
-def _mat(rows) -> np.ndarray:
-    """A 2-D float array from a list of arrays as Arrow hands nested arrays to Pandas."""
-    return np.array([np.asarray(r, float) for r in rows])
-
-
-def _pad(pen: np.ndarray, n_b: int) -> np.ndarray:
-    out = np.ones((pen.shape[0], n_b))
-    out[:, : pen.shape[1]] = pen
-    return out
-
-
-def _harmony_apply(n_b: int, sigma: float, theta: float):
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for split, grp in pdf.groupby("split"):
-                model = grp["_model"].iloc[0]
-                y = _mat(model["centroids"])
-                pen = _mat(model["penalty"])
-                z = np.stack(grp["embedding"].to_numpy()).astype(float)
-                k, d = y.shape
-                beta = _mat(grp["_beta"].iloc[0]).reshape(k, n_b + 1, d)
-                zn = z / np.maximum(np.linalg.norm(z, axis=1, keepdims=True), 1e-12)
-                b = grp["_bidx"].to_numpy(int)
-                logits = -2.0 * (1.0 - zn @ y.T) / sigma + theta * np.log(pen[:, b].T)
-                logits -= logits.max(axis=1, keepdims=True)
-                r = np.exp(logits)
-                r /= r.sum(axis=1, keepdims=True)
-                shift = np.einsum("nk,nkd->nd", r, beta[:, 1 + b, :].transpose(1, 0, 2))
-                out.append(pd.DataFrame({
-                    "split": grp["split"].to_numpy(), "cell_id": grp["cell_id"].to_numpy(),
-                    "embedding": list(z - shift),
-                }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return run

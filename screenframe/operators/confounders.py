@@ -4,14 +4,14 @@ Cells arrive in cell-row form with a ``split`` column and log-normalised ``count
 Regression makes every value non-zero, so its output is held as *dense cell rows*: one
 ``dense array<double>`` per (split, cell) aligned with a sorted list of feature gene ids.
 Fits are moment aggregates (a 3 × 3 system per split, three sums per split and gene);
-coefficients travel to the cells as per-split arrays joined by broadcast, so neither
+coefficients reach each executor once as a broadcast variable, so neither
 the sparse nor the dense matrix is ever shuffled.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -84,20 +84,21 @@ def score_cell_cycle(
             "phase", F.lit("unknown")
         )
     weights = cut_lineage(score_weights(cells, gene_ids, s_ids, g2m_ids, seed=seed))
-    per_split = weights.groupBy("split").agg(
-        F.map_from_entries(F.collect_list(F.struct("gene_id", "w_s"))).alias("_ws"),
-        F.map_from_entries(F.collect_list(F.struct("gene_id", "w_g2m"))).alias("_wg"),
-        F.count_if(F.col("w_s") < 0).alias("_bs"),
-        F.count_if(F.col("w_g2m") < 0).alias("_bg"),
-    )
+    every_gene = weights.select("split").distinct().withColumn(
+        "gene_id", F.explode(F.sequence(F.lit(0), F.lit(max(gene_ids)))))
+    by_place = every_gene.join(weights, ["split", "gene_id"], "left").na.fill(0.0, ["w_s", "w_g2m"])
+    per_split = per_group_arrays(by_place.withColumnRenamed("gene_id", "pos"), ["split"], ["w_s", "w_g2m"]).select(
+        "split", F.col("w_s").alias("_ws"), F.col("w_g2m").alias("_wg"),
+        F.exists("w_s", lambda w: w < 0).alias("_bs"), F.exists("w_g2m", lambda w: w < 0).alias("_bg"))
+    per_split = cut_lineage(per_split)
 
     def score(m: str) -> Column:
         return F.aggregate(
             "counts", F.lit(0.0),
-            lambda acc, e: acc + F.coalesce(F.element_at(F.col(m), e["gene_id"]), F.lit(0.0)) * e["value"],
+            lambda acc, e: acc + F.coalesce(F.get(F.col(m), e["gene_id"]), F.lit(0.0)) * e["value"],
         )
 
-    ok = (F.col("_bs") > 0) & (F.col("_bg") > 0)
+    ok = F.coalesce(F.col("_bs") & F.col("_bg"), F.lit(False))
     scored = (
         cells.join(F.broadcast(per_split), "split", "left")
         .withColumn("S_score", F.when(ok, score("_ws")).otherwise(F.lit(0.0)))
@@ -130,28 +131,24 @@ def _pinv_table(cells: DataFrame, s: str, g: str) -> DataFrame:
     return cells.sparkSession.createDataFrame(rows, schema)
 
 
-def _residual_rows(ids: list[int], s: str, g: str, keep: list[str]):
+def _residual_rows(ids: list[int], s: str, g: str, keep: list[str], fits: Broadcast):
     """Arrow-batch densifier: scatter each cell's stored values into its feature positions
-    and subtract the fitted ``b0 + b1·s + b2·g``."""
+    and subtract the fitted ``b0 + b1·s + b2·g``, where its split has a fit."""
     lookup = np.full(max(ids) + 1 if ids else 1, -1, dtype=np.int64)
     lookup[np.asarray(ids, dtype=np.int64)] = np.arange(len(ids))
 
     def run(batches):
         for pdf in batches:
             dense = []
-            for gi, vi, b0, b1, b2, sv, gv in zip(
-                pdf["_g"], pdf["_v"], pdf["_b0"], pdf["_b1"], pdf["_b2"], pdf[s], pdf[g]
-            ):
+            for split, gi, vi, sv, gv in zip(pdf["split"], pdf["_g"], pdf["_v"], pdf[s], pdf[g]):
                 x = np.zeros(len(ids))
                 gi = np.asarray(gi, dtype=np.int64)
-                if len(gi):
-                    inside = gi < len(lookup)
-                    pos = np.full(len(gi), -1)
-                    pos[inside] = lookup[gi[inside]]
-                    ok = pos >= 0
-                    x[pos[ok]] = np.asarray(vi, float)[ok]
-                fit = np.asarray(b0, float) + np.asarray(b1, float) * float(sv) + np.asarray(b2, float) * float(gv)
-                dense.append(x - fit)
+                inside = gi < len(lookup)
+                pos = lookup[gi[inside]]
+                x[pos[pos >= 0]] = np.asarray(vi, float)[inside][pos >= 0]
+                if split in fits.value:
+                    x -= np.array([1.0, sv, gv]) @ fits.value[split]
+                dense.append(x)
             out = pdf[keep].copy()
             out["dense"] = dense
             yield out
@@ -187,34 +184,25 @@ def regress_covariates(cells: DataFrame, gene_ids: list[int], s: str = "S_score"
         for i in range(3)
     ]
     coef = coef.select("split", "pos", *betas)
-    arrays = coef.groupBy("split").agg(F.sort_array(F.collect_list(F.struct("pos", "b0", "b1", "b2"))).alias("_c"))
-    arrays = cut_lineage(arrays.select(
-        "split",
-        F.transform("_c", lambda e: e["b0"]).alias("_b0"),
-        F.transform("_c", lambda e: e["b1"]).alias("_b1"),
-        F.transform("_c", lambda e: e["b2"]).alias("_b2"),
-    ))
-    return _subtract_fit(cells.join(F.broadcast(arrays), "split"), ids, s, g)
+    fits = {r["split"]: np.array([r["b0"], r["b1"], r["b2"]])
+            for r in per_group_arrays(coef, ["split"], ["b0", "b1", "b2"]).collect()}
+    return _subtract_fit(cells, ids, s, g, fits)
 
 
 def dense_rows(cells: DataFrame, gene_ids: list[int], s: str = "S_score", g: str = "G2M_score") -> DataFrame:
     """Dense values of every feature gene as they are, in the form that ``regress_covariates`` returns."""
-    ids = sorted(int(x) for x in gene_ids)
-    for score in (s, g):
-        cells = cells.withColumn(score, F.coalesce(F.nanvl(score, F.lit(0.0)), F.lit(0.0)))
-    for i in range(3):
-        cells = cells.withColumn(f"_b{i}", F.array_repeat(F.lit(0.0), len(ids)))
-    return _subtract_fit(cells, ids, s, g)
+    return _subtract_fit(cells, sorted(int(x) for x in gene_ids), s, g, {})
 
 
-def _subtract_fit(cells: DataFrame, ids: list[int], s: str, g: str) -> DataFrame:
-    """Dense rows less what the coefficient arrays ``_b0``, ``_b1`` and ``_b2`` explain."""
+def _subtract_fit(cells: DataFrame, ids: list[int], s: str, g: str, fits: dict[str, np.ndarray]) -> DataFrame:
+    """Dense rows less what the coefficients of their split, three for each gene, explain."""
     joined = cells.withColumn(
         "_g", F.transform("counts", lambda e: e["gene_id"])
     ).withColumn("_v", F.transform("counts", lambda e: e["value"])).drop("counts")
-    keep = [f for f in joined.schema.fields if f.name not in ("_g", "_v", "_b0", "_b1", "_b2")]
+    keep = [f for f in joined.schema.fields if f.name not in ("_g", "_v")]
     schema = StructType(keep + [StructField("dense", ArrayType(DoubleType()))])
-    return joined.mapInPandas(_residual_rows(ids, s, g, [f.name for f in keep]), schema)
+    known = cells.sparkSession.sparkContext.broadcast(fits)
+    return joined.mapInPandas(_residual_rows(ids, s, g, [f.name for f in keep], known), schema)
 
 
 def dense_moments(dense_cells: DataFrame, by: list[str]) -> DataFrame:

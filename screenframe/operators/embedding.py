@@ -9,6 +9,8 @@ never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,31 +60,32 @@ def _top_axes(n_components: int, n_cells: dict[str, int]):
 def pca_axes(dense_cells: DataFrame, n_components: int = 50) -> DataFrame:
     """``split, component, loadings``: top eigenvectors of ``XᵀX`` per split, largest loading positive."""
     counts = {r["split"]: int(r["n"]) for r in dense_cells.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    partial = dense_cells.select("split", "dense").mapInPandas(_partial_gram, GRAM_SCHEMA)
+    width = dense_cells.select(F.size("dense")).first()
+    # A task folds at least as many cells as there are genes: the blocks sent on never exceed the matrix itself.
+    tasks = max(1, sum(counts.values()) // max(1, width[0] if width else 1))
+    partial = dense_cells.select("split", "dense").coalesce(tasks).mapInPandas(_partial_gram, GRAM_SCHEMA)
     gram = partial.groupBy("split", "row").applyInPandas(_sum_rows, GRAM_SCHEMA)
     return cut_lineage(gram.groupBy("split").applyInPandas(_top_axes(n_components, counts), AXES_SCHEMA))
 
 
-def _project(batches):
-    for pdf in batches:
-        out = []
-        for _, grp in pdf.groupby("split"):
-            x = np.stack(grp["dense"].to_numpy()).astype(float)
-            v = np.stack(grp["_axes"].iloc[0]).T if len(grp["_axes"].iloc[0]) else np.zeros((x.shape[1], 0))
-            coords = x @ v
-            out.append(pd.DataFrame({
-                "split": grp["split"].to_numpy(), "cell_id": grp["cell_id"].to_numpy(), "embedding": list(coords),
-            }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
 def pca_embed(dense_cells: DataFrame, axes: DataFrame) -> DataFrame:
-    """``split, cell_id, embedding``: coordinates ``X·V`` of every cell on its split's axes."""
-    per_split = axes.groupBy("split").agg(F.sort_array(F.collect_list(F.struct("component", "loadings"))).alias("_a"))
-    per_split = per_split.select("split", F.transform("_a", lambda e: e["loadings"]).alias("_axes"))
-    joined = dense_cells.select("split", "cell_id", "dense").join(F.broadcast(per_split), "split")
-    return joined.mapInPandas(_project, "split string, cell_id long, embedding array<double>")
+    """``split, cell_id, embedding``: coordinates ``X·V`` of every cell on its split's axes.
+
+    The axes, at most components times genes for each split, reach every executor once.
+    """
+    loadings: dict[str, list] = {}
+    for row in axes.orderBy("split", "component").collect():
+        loadings.setdefault(row["split"], []).append(row["loadings"])
+    known = dense_cells.sparkSession.sparkContext.broadcast({s: np.array(v).T for s, v in loadings.items()})
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for split, cells in pdf.groupby("split"):
+                coordinates = np.stack(cells["dense"].to_numpy()) @ known.value[split]
+                yield cells[["split", "cell_id"]].assign(embedding=list(coordinates))
+
+    return dense_cells.select("split", "cell_id", "dense").mapInPandas(
+        project, "split string, cell_id long, embedding array<double>")
 
 
 def embedding_long(embedded: DataFrame) -> DataFrame:

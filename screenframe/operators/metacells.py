@@ -1,12 +1,10 @@
 """Phase 8: metacells (clusters of about ten similar cells within one label and split).
 
 * ``assign_kmeans`` clusters each (split, label) group by its embedding with
-  ``k = max(1, n div 10)``.  Groups are clustered in grouped Pandas tasks; a group larger
-  than ``max_group_cells`` (the control label often holds a large share of all cells) is
-  first cut by a distributed MLlib k-means into chunks that fit one task, and its ``k``
-  is shared out over the chunks in proportion to their size.
-* ``aggregate`` averages values per metacell: a ``groupBy`` over stored entries, with
-  absent values counted as zeros through the metacell size.
+  ``k = max(1, n div 10)``, region by region, so that no task holds a large label (the
+  control label often has a large share of all cells).
+* ``aggregate`` averages values per metacell: cell rows move to their metacell once and are
+  summed there, with absent values counted as zeros through the metacell size.
 * ``centroids`` gives the control centroid and the perturbed centroid of train metacells.
 * ``aggregate_resumable`` commits results per label bucket and, on a restart, computes
   only buckets without a commit marker.
@@ -14,17 +12,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
+from screenframe.operators.blocks import embedding_length, matrix, pack_cells, with_model
 from screenframe.operators.matrix import to_long
 from screenframe.operators.ranking import broadcast_if_small, rank_within_groups
 from screenframe.session import cut_lineage, work_root
 
-ASSIGN_SCHEMA = "split string, perturbation string, chunk int, cell_id long, local int"
+GROUP = ["split", "perturbation"]
+REGION_SCHEMA = "split string, perturbation string, region int, cell_id long, embedding array<double>"
+
+
+def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Number of the nearest centre of each row, in slices of bounded memory."""
+    offset, step = (centers ** 2).sum(1), max(1, 4_000_000 // len(centers))
+    return np.concatenate([np.argmin(offset - 2 * x[i:i + step] @ centers.T, axis=1)
+                           for i in range(0, len(x), step)])
 
 
 def _kmeans(x: np.ndarray, k: int, seed: int, n_iter: int = 50) -> np.ndarray:
@@ -35,88 +44,88 @@ def _kmeans(x: np.ndarray, k: int, seed: int, n_iter: int = 50) -> np.ndarray:
     if k <= 1:
         return np.zeros(n, dtype=int)
     rng = np.random.default_rng(seed)
-    centers = [x[rng.integers(n)]]
-    d2 = np.sum((x - centers[0]) ** 2, axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        pick = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centers.append(x[pick])
-        d2 = np.minimum(d2, np.sum((x - x[pick]) ** 2, axis=1))
-    c = np.array(centers)
-    labels = np.zeros(n, dtype=int)
+    centers = np.empty((k, x.shape[1]))
+    nearest = np.full(n, np.inf)
+    for i in range(k):
+        total = nearest.sum()
+        pick = rng.choice(n, p=nearest / total) if 0 < total < np.inf else rng.integers(n)
+        centers[i] = x[pick]
+        nearest = np.minimum(nearest, ((x - x[pick]) ** 2).sum(axis=1))
+    labels = _nearest(x, centers)
     for _ in range(n_iter):
-        dist = (x ** 2).sum(1)[:, None] - 2 * x @ c.T + (c ** 2).sum(1)[None, :]
-        new = np.argmin(dist, axis=1)
-        if np.array_equal(new, labels) and _ > 0:
+        sizes = np.bincount(labels, minlength=k)
+        sums = np.stack([np.bincount(labels, column, k) for column in x.T], axis=1)
+        centers = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centers)
+        before, labels = labels, _nearest(x, centers)
+        if np.array_equal(before, labels):
             break
-        labels = new
-        for j in range(k):
-            m = labels == j
-            if m.any():
-                c[j] = x[m].mean(axis=0)
     return labels
 
 
-def _cluster_group(seed: int, cells_per_metacell: int):
+def _region_seeds(cells: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
+    """Per group, the embeddings of ``_regions`` cells drawn evenly: ``*GROUP, seeds``."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("cell_id")), F.lit(1 << 40))
+    # Far more than enough cells pass, so that the window sorts few rows of a large group.
+    enough = (2 * F.col("_regions") + 40) / F.col("_n") * F.lit(float(1 << 40))
+    drawn = cells.join(sizes, GROUP).withColumn("_draw", draw).where(F.col("_draw") <= enough)
+    first = Window.partitionBy(*GROUP).orderBy("_draw", "cell_id")
+    drawn = drawn.withColumn("_place", F.row_number().over(first)).where("_place <= _regions")
+    listed = F.sort_array(F.collect_list(F.struct("_place", "embedding")))
+    return drawn.groupBy(*GROUP).agg(F.transform(listed, lambda e: e["embedding"]).alias("seeds"))
+
+
+def _place_in_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each cell with the region of its nearest seed; equal seeds share their cells evenly."""
+    for pdf in batches:
+        for split, label, cells, seeds in zip(pdf["split"], pdf["perturbation"], pdf["cells"], pdf["seeds"]):
+            region = np.zeros(len(cells), int)
+            if seeds is not None and len(seeds) > 1:
+                distinct, same = np.unique(matrix(seeds), axis=0, return_inverse=True)
+                copies = np.bincount(same.ravel())
+                nearest = _nearest(matrix([c["embedding"] for c in cells]), distinct)
+                region = (np.cumsum(copies) - copies)[nearest] + np.arange(len(cells)) % copies[nearest]
+            yield pd.DataFrame({
+                "split": split, "perturbation": label, "region": region, "cell_id": [c["cell_id"] for c in cells],
+                "embedding": [c["embedding"] for c in cells]})
+
+
+def _cluster_region(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("cell_id")
-        x = np.stack(pdf["embedding"].to_numpy()).astype(float)
-        k = int(pdf["_k"].iloc[0])
-        labels = _kmeans(x, max(1, k), seed)
-        return pd.DataFrame({
-            "split": pdf["split"].to_numpy(), "perturbation": pdf["perturbation"].to_numpy(),
-            "chunk": pdf["_chunk"].to_numpy().astype("int32"), "cell_id": pdf["cell_id"].to_numpy(),
-            "local": labels.astype("int32"),
-        })
+        labels = _kmeans(matrix(pdf["embedding"]), int(pdf["_k"].iloc[0]), seed)
+        return pdf[[*GROUP, "cell_id"]].assign(metacell=pdf["_first"] + labels)
 
     return run
 
 
-def assign_kmeans(
-    embedded: DataFrame, cells_per_metacell: int = 10, seed: int = 42, max_group_cells: int = 50_000
-) -> DataFrame:
+def assign_kmeans(embedded: DataFrame, cells_per_metacell: int = 10, seed: int = 42) -> DataFrame:
     """``split, perturbation, cell_id, metacell`` for every embedded cell.
 
-    ``embedded`` has ``split, perturbation, cell_id, embedding``.
+    ``embedded`` has ``split, perturbation, cell_id, embedding``. A group of n cells gets at most
+    ``k = max(1, n div cells_per_metacell)`` metacells, numbered from 0; numbers may have gaps. The
+    group is first cut into about the square root of k regions around drawn cells, and k is shared
+    out over the regions by size. Groups of every size follow this rule, and a task clusters one region.
     """
-    sizes = cut_lineage(embedded.groupBy("split", "perturbation").agg(F.count(F.lit(1)).alias("_n")))
-    big = sizes.filter(F.col("_n") > max_group_cells).collect()
-    chunked = embedded.withColumn("_chunk", F.lit(0))
-    if big:
-        from pyspark.ml.clustering import KMeans
-        from pyspark.ml.functions import array_to_vector
-
-        parts = []
-        for r in big:
-            grp = embedded.filter((F.col("split") == r["split"]) & (F.col("perturbation") == r["perturbation"]))
-            n_chunks = int(np.ceil(r["_n"] / max_group_cells))
-            vec = grp.withColumn("_v", array_to_vector("embedding"))
-            model = KMeans(k=n_chunks, seed=seed, featuresCol="_v", predictionCol="_chunk").fit(vec)
-            parts.append(model.transform(vec).drop("_v").withColumn("_chunk", F.col("_chunk").cast("int")))
-        big_keys = embedded.sparkSession.createDataFrame(
-            [(r["split"], r["perturbation"]) for r in big], "split string, perturbation string"
-        )
-        small = embedded.join(F.broadcast(big_keys), ["split", "perturbation"], "left_anti").withColumn("_chunk", F.lit(0))
-        chunked = small
-        for p in parts:
-            chunked = chunked.unionByName(p)
-    chunk_sizes = chunked.groupBy("split", "perturbation", "_chunk").agg(F.count(F.lit(1)).alias("_cn"))
-    chunk_sizes = chunk_sizes.join(sizes, ["split", "perturbation"]).withColumn(
-        "_gk", F.greatest(F.lit(1), F.floor(F.col("_n") / F.lit(cells_per_metacell)))
-    ).withColumn("_k", F.greatest(F.lit(1), F.round(F.col("_gk") * F.col("_cn") / F.col("_n"))).cast("int"))
-    plan = chunked.join(broadcast_if_small(chunk_sizes.select("split", "perturbation", "_chunk", "_k")),
-                        ["split", "perturbation", "_chunk"])
-    local = plan.select("split", "perturbation", "_chunk", "_k", "cell_id", "embedding").groupBy(
-        "split", "perturbation", "_chunk"
-    ).applyInPandas(_cluster_group(seed, cells_per_metacell), ASSIGN_SCHEMA)
-    local = cut_lineage(local)
-    # Number clusters within (split, label) from 0: chunk offsets from a small table.
-    used = local.groupBy("split", "perturbation", "chunk", "local").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = rank_within_groups(used, ["split", "perturbation"], ["chunk", "local"], "metacell")
-    return local.join(ranked.select("split", "perturbation", "chunk", "local", "metacell"),
-                      ["split", "perturbation", "chunk", "local"]).select(
-        "split", "perturbation", "cell_id", F.col("metacell").cast("int")
-    )
+    cells = embedded.select(*GROUP, "cell_id", "embedding")
+    sizes = cells.groupBy(*GROUP).agg(F.count("*").alias("_n"))
+    sizes = sizes.withColumn("_total_k", F.greatest(F.lit(1), F.floor(F.col("_n") / cells_per_metacell)))
+    sizes = broadcast_if_small(sizes.withColumn("_regions", F.floor(F.sqrt("_total_k"))))
+    largest = sizes.agg(F.max("_regions")).first()[0] or 1
+    blocks = with_model(pack_cells(cells, GROUP), _region_seeds(cells, sizes, seed), GROUP,
+                        8 * largest * embedding_length(cells))
+    placed = cut_lineage(blocks.mapInPandas(_place_in_regions, REGION_SCHEMA))
+
+    so_far = Window.partitionBy(*GROUP).orderBy("region")
+    regions = placed.groupBy(*GROUP, "region").agg(F.count("*").alias("_cells")).join(sizes, GROUP)
+    regions = regions.withColumn("_before", F.row_number().over(so_far) - 1)
+    regions = regions.withColumn("_end", F.sum("_cells").over(so_far))
+    regions = regions.withColumn("_spare", F.col("_total_k") - F.count("*").over(Window.partitionBy(*GROUP)))
+    # One metacell for each region, and the spare ones in proportion to cells.
+    regions = regions.withColumn("_first", F.expr("_before + _spare * (_end - _cells) div _n"))
+    regions = regions.withColumn("_k", F.expr("_before + 1 + _spare * _end div _n - _first"))
+    planned = placed.join(broadcast_if_small(regions.select(*GROUP, "region", "_first", "_k")), [*GROUP, "region"])
+    return planned.groupBy(*GROUP, "region").applyInPandas(
+        _cluster_region(seed), "split string, perturbation string, cell_id long, metacell int")
 
 
 def assign_by_rank(cells: DataFrame, cells_per_metacell: int = 10) -> DataFrame:
@@ -135,7 +144,9 @@ def aggregate(cells: DataFrame, assignment: DataFrame) -> DataFrame:
     sizes = assignment.groupBy("split", "perturbation", "metacell").agg(
         F.count(F.lit(1)).alias("n_cells_in_metacell")
     )
-    long = to_long(cells.join(assignment, ["split", "cell_id", "perturbation"]), "split", "perturbation", "metacell")
+    # Dealt by metacell, the rows are summed per gene without another shuffle.
+    placed = cells.join(assignment, ["split", "cell_id", "perturbation"]).repartition("split", "perturbation", "metacell")
+    long = to_long(placed, "split", "perturbation", "metacell")
     sums = long.groupBy("split", "perturbation", "metacell", "gene_id").agg(F.sum("value").alias("_s"))
     return sums.join(sizes, ["split", "perturbation", "metacell"]).select(
         "split", "perturbation", F.col("metacell").cast("int"), F.col("gene_id").cast("int"),

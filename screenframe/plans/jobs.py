@@ -21,10 +21,9 @@ from screenframe.session import new_output_dir, work_root
 from screenframe.sources.screen_rows import Ingested, ingest_screen_rows, write_ingest
 from screenframe.sources.tables import read_table
 from screenframe.functions.histogram import histogram
-from screenframe.operators import metacells as mc
 from screenframe.operators import splits as sp
-from screenframe.plans.phases import PhaseParams, SplitPhases
-from screenframe.session import cut_lineage
+from screenframe.plans.end_to_end import SplitParams, process_screen
+from screenframe.plans.phases import PhaseParams
 from screenframe.sources.cache import cached_ingest
 from screenframe.sources.dense_rows import ingest_dense_rows
 from screenframe.sources.sinks import write_manifest, write_split_matrices
@@ -341,32 +340,11 @@ def screen_rows_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def full_screen(spark: SparkSession, data_dir: str, out_dir: str, params: PhaseParams = PhaseParams(),
-                triage: TriageParams = TriageParams(), seed: int = 42) -> dict[str, str]:
-    """Phases 0–8: raw rows to saved metacell (or single-cell) splits and train centroids."""
-    t = load_triage(spark, data_dir, triage)
-    cells = t.clean_cells
-    label_splits = sp.zero_shot_label_splits(sp.mean_shift(cells, triage.control), (seed,))
-    members = sp.zero_shot_membership(cells, label_splits, triage.control, seeds=(seed,))
-    write_split_matrices(members, out_dir)
-    write_manifest(label_splits, [seed], out_dir)
-    split_cells = cut_lineage(members.drop("seed"))
-    ph = SplitPhases(split_cells, t.kept_genes, t.markers, t.panel.size, params)
-    paths = {}
-    if params.metacells_enabled:
-        meta = ph.metacells
-        paths.update(write_final_tables(meta, f"{out_dir}/final"))
-        mc.control_centroid(meta, params.control).write.mode("overwrite").parquet(f"{out_dir}/control_centroid")
-        mc.perturbed_centroid(meta, params.control).write.mode("overwrite").parquet(f"{out_dir}/perturbed_centroid")
-    else:
-        from screenframe.operators.confounders import dense_to_long
-        values = dense_to_long(ph.final_values, sorted(ph.features.core_ids), "split", "cell_id")
-        paths.update(write_final_tables(values, f"{out_dir}/final"))
-    return paths
-
-
-def write_final_tables(df: DataFrame, out_dir: str) -> dict[str, str]:
-    from screenframe.sources.sinks import write_final
-    return write_final(df, out_dir)
+                triage: TriageParams = TriageParams(), splits: SplitParams = SplitParams(),
+                table: str = "screen_cells") -> dict[str, str]:
+    """``process_screen`` over the sparse ``screen_cells`` or the ``dense_cells`` of a folder."""
+    return process_screen(read_table(spark, data_dir, table), load_panel(spark, data_dir),
+                          read_table(spark, data_dir, "cycle_markers"), out_dir, params, triage, splits)
 
 
 def full_screen_run_job(spark: SparkSession, data_dir: str) -> DataFrame:

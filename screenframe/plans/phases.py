@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
-from screenframe.functions.lookup import constant_array
+from screenframe.functions.lookup import constant_array, mask_array
 from screenframe.operators import batch as bt
 from screenframe.operators import confounders as cf
 from screenframe.operators import embedding as emb
 from screenframe.operators import features as ft
 from screenframe.operators import metacells as mc
 from screenframe.operators import normalize as nz
+from screenframe.operators.harmony import harmony
 from screenframe.operators.matrix import keep_genes, to_long
 from screenframe.session import cut_lineage
 
@@ -41,6 +42,7 @@ class PhaseParams:
     batch_enabled: bool = True
     batch_method: str = "harmony"
     metacells_enabled: bool = True
+    centroids_enabled: bool = True
     cells_per_metacell: int = 10
     control: str = CONTROL_LABEL
     seed: int = 42
@@ -107,8 +109,7 @@ class SplitPhases:
         return keep_genes(self.cells, self.features.ids, self.n_genes).persist(StorageLevel.MEMORY_AND_DISK)
 
     def featured_long(self) -> DataFrame:
-        core = F.array_contains(F.array(*[F.lit(i) for i in self.features.core_ids]) if self.features.core_ids
-                                else F.array().cast("array<int>"), F.col("gene_id"))
+        core = F.get(mask_array(self.features.core_ids, self.n_genes), F.col("gene_id"))
         return to_long(self.featured, "split", "cell_id").withColumn("is_core", core)
 
     # phase 6 ---------------------------------------------------------------
@@ -185,7 +186,7 @@ class SplitPhases:
             values.select("split", "cell_id", "perturbation", "batch"), ["split", "cell_id"])
         if by_harmony.isEmpty():
             return cut_lineage(rest)
-        return cut_lineage(bt.harmony(by_harmony).unionByName(rest))
+        return cut_lineage(harmony(by_harmony).unionByName(rest))
 
     @cached_property
     def final_values(self) -> DataFrame:
