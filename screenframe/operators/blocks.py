@@ -25,9 +25,9 @@ def pack_cells(cells: DataFrame, by: list[str]) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("cell_id", "embedding"))).alias("cells")).drop("_block")
 
 
-def with_model(blocks: DataFrame, model: DataFrame, by: list[str], row_bytes: int) -> DataFrame:
-    """``blocks`` with the model row of their group, broadcast only when all rows together are small."""
-    return blocks.join(broadcast_if_small(model, MODEL_BYTES // max(1, row_bytes)), by, "left")
+def with_model(blocks: DataFrame, model: DataFrame, by: list[str], n_bytes: int) -> DataFrame:
+    """``blocks`` with the model row of their group; ``model``, of ``n_bytes`` at most, is broadcast only if small."""
+    return blocks.join(F.broadcast(model) if n_bytes <= MODEL_BYTES else model, by, "left")
 
 
 def matrix(rows) -> np.ndarray:
@@ -36,6 +36,5 @@ def matrix(rows) -> np.ndarray:
 
 
 def embedding_length(cells: DataFrame) -> int:
-    """Length of the embeddings, taken from one row; 0 for an empty table."""
-    row = cells.select(F.size("embedding")).first()
-    return row[0] if row else 0
+    """Length of the longest embedding; 0 for an empty table."""
+    return cells.agg(F.max(F.size("embedding"))).first()[0] or 0

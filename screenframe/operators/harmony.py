@@ -113,15 +113,15 @@ def harmony(embedded: DataFrame, batch_col: str = "batch", n_clusters: int | Non
     if not splits or not width:
         return embedded
     model = _start(known, splits, n_clusters, seed)
-    row_bytes = 16 * (width + 1) * max(len(c.centers) for c in model.values())
     listed = F.transform("cells", lambda c: c["embedding"])
     blocks = cut_lineage(pack_cells(known, LANE).select(
         *LANE, F.transform("cells", lambda c: c["cell_id"]).alias("cell_ids"), listed.alias("original"),
         listed.alias("current")))
-    lanes = blocks.select(*LANE).distinct().withColumn("lane_cells", F.lit(None).cast("array<double>"))
+    lanes = cut_lineage(blocks.select(*LANE).distinct().withColumn("lane_cells", F.lit(None).cast("array<double>")))
+    lane_bytes = 16 * (width + 1) * max(len(c.centers) for c in model.values()) * lanes.count()
 
     def lane_sums(column: str) -> DataFrame:
-        parts = with_model(blocks, lanes, LANE, row_bytes).mapInPandas(
+        parts = with_model(blocks, lanes, LANE, lane_bytes).mapInPandas(
             _block_sums(model, column, sigma, theta),
             "split string, lane string, cluster int, n double, total array<double>")
         return cut_lineage(parts.groupBy(*LANE, "cluster").agg(F.sum("n").alias("n"), _array_sum(F.col("total"), width)))
@@ -152,7 +152,7 @@ def harmony(embedded: DataFrame, batch_col: str = "batch", n_clusters: int | Non
         model = {s: c._replace(base=bases[s].centers) for s, c in model.items()}
         fitted = lanes.join(per_lane(fit, "fit_cells", "fit_totals"), LANE)
         blocks = cut_lineage(with_model(blocks.select(*LANE, "cell_ids", "original", "current"), fitted, LANE,
-                                        row_bytes).mapInPandas(
+                                        lane_bytes).mapInPandas(
             _subtract_offsets(model, ridge, sigma, theta), BLOCK_SCHEMA))
         moved, norm = blocks.agg(F.sum("moved"), F.sum("norm")).first()
         if moved <= tolerance ** 2 * norm:
@@ -164,7 +164,9 @@ def harmony(embedded: DataFrame, batch_col: str = "batch", n_clusters: int | Non
 
 
 def _array_sum(values: Column, width: int) -> Column:
-    return F.array(*[F.sum(values[i]) for i in range(width)]).alias("total")
+    """Sum of arrays by place; the arrays of a group are equally long, at most ``width``."""
+    sums = F.array(*[F.sum(F.get(values, F.lit(i))) for i in range(width)])
+    return F.filter(sums, lambda v: v.isNotNull()).alias("total")
 
 
 def _collect_clusters(sums: DataFrame, width: int, unit: bool = True) -> dict[str, Clusters]:

@@ -110,9 +110,9 @@ def assign_kmeans(embedded: DataFrame, cells_per_metacell: int = 10, seed: int =
     sizes = cells.groupBy(*GROUP).agg(F.count("*").alias("_n"))
     sizes = sizes.withColumn("_total_k", F.greatest(F.lit(1), F.floor(F.col("_n") / cells_per_metacell)))
     sizes = broadcast_if_small(sizes.withColumn("_regions", F.floor(F.sqrt("_total_k"))))
-    largest = sizes.agg(F.max("_regions")).first()[0] or 1
+    seeds = sizes.agg(F.sum("_regions")).first()[0] or 0
     blocks = with_model(pack_cells(cells, GROUP), _region_seeds(cells, sizes, seed), GROUP,
-                        8 * largest * embedding_length(cells))
+                        8 * seeds * embedding_length(cells))
     placed = cut_lineage(blocks.mapInPandas(_place_in_regions, REGION_SCHEMA))
 
     so_far = Window.partitionBy(*GROUP).orderBy("region")

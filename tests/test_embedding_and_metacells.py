@@ -51,6 +51,14 @@ def test_lane_offset_shrinks_and_groups_stay_apart(spark):
     assert got[group == 0, 0].mean() - got[group == 1, 0].mean() > 9
 
 
+def test_splits_may_have_embeddings_of_other_lengths(spark):
+    x = np.random.default_rng(6).normal(size=(12, 3))
+    lanes = ["1", "2"] * 6
+    both = _embedded(spark, x, lanes=lanes).union(_embedded(spark, x[:4, :2], split="val", lanes=lanes[:4]))
+    sizes = harmony(both, max_rounds=1).groupBy("split", F.size("embedding")).count().collect()
+    assert {tuple(r) for r in sizes} == {("train", 3, 12), ("val", 2, 4)}
+
+
 def test_correction_of_no_cells(spark):
     assert harmony(_embedded(spark, [])).count() == 0
     assert metacells.assign_kmeans(_embedded(spark, [])).count() == 0
