@@ -35,7 +35,17 @@ def small_or_shuffled(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with all its columns but without the rows named by the one column of ``ids``."""
-    named = ids.toDF("_dropped_id")
-    return docs.join(small_or_shuffled(named), docs[id_col] == named["_dropped_id"], "left_anti")
+def text_hash(text: Column) -> Column:
+    """With the id, tells a document from others that repeat the id or have none."""
+    return F.xxhash64(text.cast("string"))
+
+
+def match_documents(docs: DataFrame, named: DataFrame, how: str, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """``docs`` with all its columns, either those that ``named`` lists (``left_semi``) or the rest (``left_anti``).
+
+    ``named`` holds an id and a ``text_hash``; null ids match each other.
+    """
+    named = named.toDF("_named_id", "_named_hash")
+    same = docs[id_col].eqNullSafe(named["_named_id"]) & (text_hash(docs[text_col]) == named["_named_hash"])
+    return docs.join(small_or_shuffled(named), same, how)

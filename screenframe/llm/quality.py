@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from screenframe.session import cut_lineage
 
-from .labelled import small_or_shuffled, training_rows
+from .labelled import small_or_shuffled, text_hash, training_rows
 from .texts import utf8
 
 #: Labelled documents to learn from.
@@ -101,7 +101,8 @@ def score_quality(docs: DataFrame, weights: list[float], host: Column, path: Col
     ``host`` and ``path`` are columns of ``docs``; nulls form a site of their own. A site with few
     documents has a posterior close to that of the level above.
     """
-    own = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), _site_name(host).alias("host"), _site_name(path).alias("path"),
+    own = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), text_hash(F.col(text_col)).alias("text_hash"),
+                                  _site_name(host).alias("host"), _site_name(path).alias("path"),
                                   text_quality(weights, F.col(text_col)).alias("evidence")))
     paths = cut_lineage(own.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("total")))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
@@ -113,4 +114,4 @@ def score_quality(docs: DataFrame, weights: list[float], host: Column, path: Col
         "host", "path", ((F.col("total") + by_path * F.col("host_mean")) / (F.col("n") + by_path)).alias("site")))
     joint = _log_odds(F.col("evidence")) + _log_odds(F.col("site")) - _log_odds(F.lit(mean))
     return own.join(small_or_shuffled(sites), ["host", "path"]).select(
-        "doc_id", "host", "path", "evidence", "site", (1 / (1 + F.exp(-joint))).alias("score"))
+        "doc_id", "text_hash", "host", "path", "evidence", "site", (1 / (1 + F.exp(-joint))).alias("score"))

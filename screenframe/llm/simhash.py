@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 from screenframe.session import cut_lineage
 
 from .components import smallest_reachable
+from .labelled import text_hash
 from .texts import utf8
 
 SHINGLE_WORDS = 3
@@ -177,14 +178,14 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, tile:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     tile: int = TILE) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id`` of every document.
 
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest id that links reach, the document itself included. Texts
     without words share fingerprint zero. Rows that repeat an id stay separate rows of one
     document. A null id takes part in links but never names a component of others.
     """
-    marked = cut_lineage(docs.select(F.col(id_col).alias("doc_id"),
+    marked = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), text_hash(F.col(text_col)).alias("text_hash"),
                                      simhash(F.col(text_col), shingle_words).alias("fingerprint")))
     classes = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     links = close_fingerprints(classes.select("fingerprint"), max_bits, tile)
@@ -193,4 +194,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reached = smallest_reachable(edges.select("u", "v"))
     named = classes.join(reached, classes["first"] == reached["node"], "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
