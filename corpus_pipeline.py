@@ -25,16 +25,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text and site make good quality at least as likely as not."""
+    """Documents whose text and site make good quality at least as likely as not.
+
+    Rows with the same id and text are one document and go together.
+    """
     weights = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = quality.score_quality(docs, weights, F.col("source"), F.col("lang"))
-    return labelled.without_ids(docs, scored.where("score < 0.5").select("doc_id"))
+    return labelled.match_documents(docs, scored.where("score < 0.5").select("doc_id", "text_hash"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
+    """Of each group of near-duplicates, the document with the smallest id; of its equal rows, one.
+
+    Documents without an id go if one with an id is near, and else where their texts are equal.
+    """
     found = simhash.near_duplicates(docs)
-    return labelled.without_ids(docs, found.where("doc_id <> component_id").select("doc_id"))
+    others = found.where("not doc_id <=> component_id").select("doc_id", "text_hash")
+    rest = labelled.match_documents(docs, others, "left_anti")
+    repeated = found.where("doc_id <=> component_id").groupBy("doc_id", "text_hash").count().where("count > 1")
+    repeated = repeated.select("doc_id", "text_hash")
+    if repeated.isEmpty():
+        return rest
+    single = labelled.match_documents(rest, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return labelled.match_documents(rest, repeated, "left_anti").unionByName(single)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
