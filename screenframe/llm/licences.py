@@ -1,12 +1,14 @@
 """Recognise licences in texts by the sentences they are made of.
 
-A text is cut into sentences, each is normalised and looked up among known licence sentences,
-and the sequence of the identifiers found is matched against rules: a licence holds where its
-sentences follow one another in order, with any other text between them.
+A text is normalised and searched for known licence sentences, and the sequence of the
+identifiers found is matched against rules: a licence holds where its sentences follow one
+another in order, with any other text between them.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,29 +66,48 @@ RULES = [
 ]
 
 
-def _normal(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+#: A sentence of so many words is known inside a line as well; a shorter one could be part of a
+#: statement that says something else.
+LONG_WORDS = 16
 
 
-def known_sentences(text: Column, sentences: dict[str, str] | None = None) -> Column:
-    """Identifiers of the known licence sentences of a text, in order of appearance.
+def _words(sentence: str) -> list[str]:
+    return re.findall("[a-z0-9]+", sentence.lower())
+
+
+def _parts(words: list[str]) -> list[str]:
+    """Regular expressions that match, one after the other, a sentence in a normalised text."""
+    first, end = ("[ \n]", "(?=[ \n])") if len(words) >= LONG_WORDS else ("\n", "(?=\n)")
+    return [first + words[0], *("[ \n]" + w for w in words[1:]), end]
 
-    A sentence ends at punctuation before white space. It may run over several lines; where it is
-    not known as a whole, each of its lines is looked up as well.
-    """
-    pairs = [F.lit(x) for name, s in (sentences or SENTENCES).items() for x in (s, name)]
-    known = F.create_map(*[_normal(x) if i % 2 == 0 else x for i, x in enumerate(pairs)])
 
-    def found(part: Column) -> Column:
-        return F.try_element_at(known, _normal(part))
+def _any_of(sequences: list[list[str]]) -> str:
+    """One regular expression for all sequences of parts, in which equal beginnings stand once."""
+    following: dict[str, list[list[str]]] = {}
+    for part, *rest in sequences:
+        following.setdefault(part, []).append(rest)
+    ways = [part + (_any_of(rests) if rests[0] else "") for part, rests in following.items()]
+    return ways[0] if len(ways) == 1 else f"(?:{'|'.join(ways)})"
 
-    def of(sentence: Column) -> Column:
-        lines = F.filter(F.transform(F.split(sentence, "\n"), found), lambda x: x.isNotNull())
-        whole = found(sentence)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
 
-    parts = F.split(F.coalesce(text.cast("string"), F.lit("")), r"(?<=[.!?:;])\s+")
-    return F.flatten(F.transform(parts, of))
+def _normal(text: Column) -> Column:
+    """Lower-case words with one character between them: a line break where a line or a sentence ends, else a space."""
+    text = F.concat(F.lit("\n"), F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit("\n"))
+    text = F.regexp_replace(text, r"[.!?:;][\"')\]*_]*\s", "\n")
+    return F.regexp_replace(F.regexp_replace(text, "[^a-z0-9\r\n]+", " "), " ?[\r\n][\r\n ]*", "\n")
+
+
+def known_sentences(text: Column, sentences: dict[str, str] | None = None) -> Column:
+    """Identifiers of the known licence sentences of a text, in order of appearance.
+
+    A sentence may run over several lines. It starts and ends with a line or at punctuation before
+    white space; one of ``LONG_WORDS`` words or more may have other words before and after it in its line.
+    """
+    known = {" ".join(_words(s)): name for name, s in (sentences or SENTENCES).items()}
+    longest_first = sorted((k.split() for k in known), key=len, reverse=True)
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    found = F.regexp_extract_all(_normal(text), F.lit(_any_of([_parts(w) for w in longest_first])), F.lit(0))
+    return F.transform(found, lambda x: F.try_element_at(names, F.trim(F.translate(x, "\n", " "))))
 
 
 def licences(sentence_ids: Column, rules: list[tuple[str, list[str]]] | None = None) -> Column:

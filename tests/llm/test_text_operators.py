@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -74,6 +75,20 @@ def test_licences_by_ordered_sentences(spark):
     assert got[2] == (["mit-notice"], ["MIT"]) and got[3] == (["bsd-grant"], []) and got[4] == got[5] == ([], [])
 
 
+def test_whole_licence_files(spark):
+    # The owners are made up for this test.
+    s = licences.SENTENCES
+    mit = ["MIT License", "Copyright (c) 2024 Jane Doe", s["mit-grant"], s["mit-condition"]]
+    bsd = ["BSD 3-Clause License", "Copyright (c) 2024, Jane Doe", s["bsd-grant"], "1. " + s["bsd-source"],
+           "2. " + s["bsd-binary"], "3. " + s["bsd-endorsement"], s["bsd-warranty"].upper()]
+    texts = [between.join(start + textwrap.fill(p, 78).replace("\n", "\n" + start) for p in paragraphs)
+             for paragraphs in (mit, bsd) for start, between in (("", "\n\n"), ("", "\n"), (" * ", "\n *\n"), ("", "\r\n"))]
+    texts += [" ".join(mit), " ".join(bsd), "Nobody said it was released under the MIT License."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.scan_licences(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == [["MIT"]] * 4 + [["BSD-3-Clause"]] * 4 + [["MIT"], ["BSD-3-Clause"], []]
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 100, 1000])
 def test_permutation_is_one_to_one(spark, n):
     places = [r[0] for r in spark.range(n).select(sharding.permute(F.col("id"), n)).collect()]
