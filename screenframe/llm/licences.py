@@ -12,8 +12,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences of licence texts and notices. Case, punctuation and line breaks don't matter.
-SENTENCES = {
+#: Known sentences of licence texts and notices, some in several wordings. Case, punctuation and line
+#: breaks don't matter; what ``<names>`` and ``<under>`` stand for is in ``PLACEHOLDERS``.
+SENTENCES: dict[str, str | list[str]] = {
     "mit-notice": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -41,14 +42,126 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution.",
-    "bsd-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "bsd-endorsement": "Neither the name of <names> nor the names of its contributors may be used to "
                        "endorse or promote products derived from this software without specific prior written "
                        "permission.",
-    "bsd-warranty": "This software is provided by the copyright holders and contributors \"as is\" and any express or "
+    "bsd-warranty": "This software is provided by <names> \"as is\" and any express or "
                     "implied warranties, including, but not limited to, the implied warranties of merchantability and "
                     "fitness for a particular purpose are disclaimed.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the "
+                       "following acknowledgement:",
+    "bsd-author": "The name of <names> may not be used to endorse or promote products derived from this software "
+                  "without specific prior written permission.",
+    "mit-condition-next": "The above copyright notice and this permission notice (including the next paragraph) shall "
+                          "be included in all copies or substantial portions of the Software.",
 }
 
+#: Sentences that make a licence by themselves: titles of full texts, grants and file headers.
+SUFFICIENT = {
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "MIT-0": ["to permit persons to whom the Software is furnished to do so. The software is provided \"as is\", "
+              "without warranty of any kind"],
+    "ISC": [f"Permission to use, copy, modify, {x} distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+            for x in ("and", "and/or")],
+    "0BSD": [f"Permission to use, copy, modify, {x} distribute this software for any purpose with or without fee is "
+             "hereby granted. The software is provided \"as is\"" for x in ("and", "and/or")],
+    "MPL-1.1": ["Mozilla Public License Version 1.1",
+                "The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL-1.0": ["Eclipse Public License - v 1.0", "This program and the accompanying materials are made available under "
+                "the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "This program and the accompanying materials are made available under "
+                "the terms of the Eclipse Public License 2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License (CDDL) Version 1.0"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["The origin of this software must not be misrepresented; you must not claim that you wrote the original "
+             "software."],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "Artistic-1.0": ["The intent of this document is to state the conditions under which a Package may be copied, such "
+                     "that the Copyright Holder maintains some semblance of artistic control"],
+    "Artistic-2.0": ["The Artistic License 2.0"],
+    "OFL-1.1": ["SIL Open Font License Version 1.1 - 26 February 2007"],
+    "WTFPL": ["Do what the fuck you want to public license Version 2, December 2004"],
+}
+
+#: Names by which notices call a licence, after words such as "licensed under the" or "License:".
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "MIT-0": ["MIT-0", "MIT No Attribution License"],
+    "ISC": ["ISC License", "ISC"],
+    "0BSD": ["0BSD", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD-2-Clause", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD-3-Clause", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "Apache-2.0": ["Apache-2.0", "Apache-2.0 License", "Apache License 2.0", "Apache License, Version 2.0",
+                   "Apache License v2.0", "Apache 2 License"],
+    "MPL-1.1": ["MPL-1.1", "Mozilla Public License 1.1", "Mozilla Public License, Version 1.1"],
+    "MPL-2.0": ["MPL-2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License, Version 2.0"],
+    "EPL-1.0": ["EPL-1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["EPL-2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "CDDL-1.0": ["CDDL-1.0"],
+    "CC0-1.0": ["CC0-1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["Zlib", "Zlib License"],
+    "BSL-1.0": ["BSL-1.0", "Boost Software License 1.0", "Boost Software License, Version 1.0"],
+    "Artistic-2.0": ["Artistic-2.0", "Artistic License 2.0"],
+    "OFL-1.1": ["OFL-1.1", "SIL Open Font License 1.1", "SIL Open Font License, Version 1.1"],
+    "WTFPL": ["WTFPL"],
+}
+
+for _licence, _short, _title, _version, _date in [
+    ("GPL-1.0", "GPL", "General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GPL", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GPL", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "LGPL", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "LGPL", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "LGPL", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "AGPL", "Affero General Public License", "3", "19 November 2007"),
+]:
+    _terms = f"it under the terms of the GNU {_title}"
+    _published = "as published by the Free Software Foundation"
+    SUFFICIENT[_licence] = [
+        f"GNU {_title} Version {_version}, {_date}",
+        *(f"{_terms} {_published}, {x}" for x in (
+            f"either version {_version} of the License", f"either version {_version}, or (at your option)",
+            f"version {_version} of the License", f"version {_version}.")),
+        f"{_terms} version {_version} {_published}", f"{_terms}, version {_version}, {_published}"]
+    NAMES[_licence] = [
+        f"{name}{version}{later}" for name in (f"GNU {_title} ", f"GNU {_short} ", f"{_short} ", f"GNU {_short}", _short)
+        for version in {f"v{_version}", f"v{_licence[-3:]}", *(() if name[-1] != " " else (
+            _version, _licence[-3:], f"version {_version}", f"version {_licence[-3:]}"))}
+        for later in ("", " only", " or later", " or any later version", ", or (at your option) any later version")]
+
+for _version in ("1.2", "1.3"):
+    SUFFICIENT[f"GFDL-{_version}"] = [
+        f"GNU Free Documentation License Version {_version}, {'November 2002' if _version == '1.2' else '3 November 2008'}",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        f"Documentation License, Version {_version}"]
+    NAMES[f"GFDL-{_version}"] = [f"GFDL-{_version}", f"GNU Free Documentation License, Version {_version}"]
+
+for _code, _titles in {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"],
+    "BY-NC": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+}.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        _area = {"3.0": "Unported", "4.0": "International"}.get(_version, "Generic")
+        SUFFICIENT[f"CC-{_code}-{_version}"] = [
+            *(f"Creative Commons {t} {_version} {_area} Public License" for t in _titles),
+            *(f"{t} {_version} {x} Creative Commons Corporation is not a law firm" for t in _titles for x in (_area, ""))]
+        NAMES[f"CC-{_code}-{_version}"] = [f"CC {_code} {_version}", f"CC {_code} {_version} License"] + [
+            f"Creative Commons {t} {_version}{x}{y}" for t in _titles
+            for x in ("", " License", f" {_area}", f" {_area} License") for y in ("", f" (CC {_code} {_version})")]
+
+SENTENCES |= {f"{licence.lower()}-text": wordings for licence, wordings in SUFFICIENT.items()}
+SENTENCES |= {f"{licence.lower()}-named": [f"<under> {n}" for n in names] for licence, names in NAMES.items()}
+
 #: Licences by the sentences that make them up, in order.
 RULES = [
     ("MIT", ["mit-notice"]),
@@ -63,22 +176,33 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement", "bsd-warranty"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author", "bsd-warranty"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement", "bsd-warranty"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-author", "bsd-warranty"]),
+    ("MIT", ["mit-grant", "mit-condition-next"]),
+    *((licence, [f"{licence.lower()}-text"]) for licence in SUFFICIENT),
+    *((licence, [f"{licence.lower()}-named"]) for licence in NAMES),
 ]
 
+#: What stands for any names, up to 40 words, and for the words before a licence's name in a notice.
+PLACEHOLDERS = {
+    "<names>": r"(?:[ \n][a-z0-9]++){0,40}?",
+    "<under>": r"(?:(?:[ \n](?:this|the|all)(?:[ \n][a-z0-9]++){1,3}?[ \n](?:is|are))?"
+               r"[ \n](?:licensed|released|distributed|published|available|made[ \n]available)[ \n]under"
+               r"(?:[ \n]the[ \n]terms[ \n]of)?(?:[ \n](?:the|an?))?|(?:[ \n]spdx)?[ \n]license(?:[ \n]identifier)?)",
+}
+
 
 #: A sentence of so many words is known inside a line as well; a shorter one could be part of a
 #: statement that says something else.
 LONG_WORDS = 16
 
 
-def _words(sentence: str) -> list[str]:
-    return re.findall("[a-z0-9]+", sentence.lower())
-
-
-def _parts(words: list[str]) -> list[str]:
+def _parts(sentence: str) -> list[str]:
     """Regular expressions that match, one after the other, a sentence in a normalised text."""
-    first, end = ("[ \n]", "(?=[ \n])") if len(words) >= LONG_WORDS else ("\n", "(?=\n)")
-    return [first + words[0], *("[ \n]" + w for w in words[1:]), end]
+    words = re.findall("<[a-z]+>|[a-z0-9]+", sentence.lower())
+    parts = [PLACEHOLDERS.get(w, "[ \n]" + w) for w in words]
+    return [*parts, "(?=[ \n])"] if len(words) >= LONG_WORDS else ["(?=\n)", *parts, r"(?=\n| see[ \n])"]
 
 
 def _any_of(sequences: list[list[str]]) -> str:
@@ -97,17 +221,23 @@ def _normal(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "[^a-z0-9\r\n]+", " "), " ?[\r\n][\r\n ]*", "\n")
 
 
-def known_sentences(text: Column, sentences: dict[str, str] | None = None) -> Column:
+def known_sentences(text: Column, sentences: dict[str, str | list[str]] | None = None) -> Column:
     """Identifiers of the known licence sentences of a text, in order of appearance.
 
     A sentence may run over several lines. It starts and ends with a line or at punctuation before
     white space; one of ``LONG_WORDS`` words or more may have other words before and after it in its line.
     """
-    known = {" ".join(_words(s)): name for name, s in (sentences or SENTENCES).items()}
-    longest_first = sorted((k.split() for k in known), key=len, reverse=True)
-    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    found = F.regexp_extract_all(_normal(text), F.lit(_any_of([_parts(w) for w in longest_first])), F.lit(0))
-    return F.transform(found, lambda x: F.try_element_at(names, F.trim(F.translate(x, "\n", " "))))
+    known = {name: sorted(map(_parts, [s] if isinstance(s, str) else s), key=len, reverse=True)
+             for name, s in (sentences or SENTENCES).items()}
+    longest_first = sorted((parts for wordings in known.values() for parts in wordings), key=len, reverse=True)
+    found = F.regexp_extract_all(_normal(text), F.lit(_any_of(longest_first)), F.lit(0))
+
+    def name_of(sentence: Column) -> Column:
+        line = F.concat(sentence, F.lit("\n"))
+        return F.coalesce(*[F.when(line.rlike(rf"\A{_any_of(wordings)}\n\z"), F.lit(name))
+                            for name, wordings in known.items()])
+
+    return F.transform(found, name_of)
 
 
 def licences(sentence_ids: Column, rules: list[tuple[str, list[str]]] | None = None) -> Column:

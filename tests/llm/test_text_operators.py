@@ -89,6 +89,34 @@ def test_whole_licence_files(spark):
     assert [got[i] for i in range(len(texts))] == [["MIT"]] * 4 + [["BSD-3-Clause"]] * 4 + [["MIT"], ["BSD-3-Clause"], []]
 
 
+def test_common_licences_and_notices(spark):
+    # Notices, headers and beginnings of full texts; owners and programs are made up for this test.
+    expected = {
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright (C) 1989": "GPL-2.0",
+        "# Foo is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public\n"
+        "# License as published by the Free Software Foundation; either\n# version 2 of the License, or (at your option) "
+        "any later version.": "GPL-2.0",
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation; either version 2.1 of the License, or any later version.": "LGPL-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n": "AGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "Copyright Jane Doe\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or "
+        "without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in "
+        "all copies.\n": "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\" AND": "0BSD",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone": "Unlicense",
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main;": "GPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This project is not licensed under the MIT License.": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.scan_licences(rows).collect()}
+    assert [got[i] for i in range(len(got))] == [[x] if x else [] for x in expected.values()]
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 100, 1000])
 def test_permutation_is_one_to_one(spark, n):
     places = [r[0] for r in spark.range(n).select(sharding.permute(F.col("id"), n)).collect()]
