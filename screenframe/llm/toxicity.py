@@ -7,6 +7,7 @@ an insult next to the mention of a group can weigh more than the two apart.
 
 from __future__ import annotations
 
+import tempfile
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,13 +22,12 @@ from screenframe.session import cut_lineage
 from .labelled import training_rows
 from .texts import utf8
 
-#: Labelled documents to learn from, hashed terms, and terms that the model keeps.
+#: Labelled documents to learn from, and hashed terms; the model learns all of them.
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 20
-KEPT_TERMS = 512
 _FACTORS = 8
 _PREFIXES = (4, 5, 6)
-_CACHED_WORDS = 250_000
+_CACHED_WORDS = 100_000
 
 _LETTERS = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -42,98 +42,112 @@ def _terms(word: bytes) -> set[int]:
 
 
 def hashed_terms(text: Column) -> Column:
-    """Distinct hashed terms of each text."""
+    """Distinct hashed terms of each text, as 32-bit integers in one binary value."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
         words = (set(t.translate(_LETTERS).split()) for t in utf8(texts))
-        return pa.array([list(set().union(*map(_terms, w))) for w in words], pa.list_(pa.int32()))
+        return pa.array([np.array(sorted(set().union(*map(_terms, w))), np.int32).tobytes() for w in words], pa.binary())
 
     return terms(text)
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Weights of the kept terms, in the order of ``terms``."""
+    """Each hashed term's weight, followed by its factors; zero for terms that were never seen."""
 
-    terms: np.ndarray
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+    values: np.ndarray
 
     def score(self, present: list[int]) -> float:
-        """Probability of the label for a text with the terms at these places."""
-        factors = self.factors[present]
+        """Probability of the label for a text with these terms."""
+        values = self.values[present].astype(np.float64)
+        factors = values[:, 1:]
         pairs = 0.5 * ((factors.sum(axis=0) ** 2).sum() - (factors ** 2).sum())
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[present].sum() + pairs, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.bias + values[:, 0].sum() + pairs, -30, 30))))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, steps: int = 1_500, batch: int = 1_024, rate: float = 0.03,
-         decay: float = 1e-5, seed: int = 0) -> tuple[float, np.ndarray, np.ndarray]:
-    """Bias, weights and factors that minimise the log loss, by Adam on mini-batches."""
+def _fit(terms: np.ndarray, ends: np.ndarray, y: np.ndarray, epochs: int = 16, batch: int = 128, seed: int = 0,
+         rates: tuple[float, float] = (1.0, 0.3), penalties: tuple[float, float] = (0.5, 3.0)) -> FactorizationMachine:
+    """Minimise the log loss by AdaGrad on mini-batches; row ``i`` has the terms up to ``ends[i]``.
+
+    ``rates`` and ``penalties`` on absolute values are those of weights and of factors. The penalties keep terms
+    of few rows from learning these by heart. Factors start to learn at half time, from what the weights leave.
+    """
     rng = np.random.default_rng(seed)
-    n_terms = x.shape[1]
-    start = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
-    values = np.concatenate([[start], np.zeros(n_terms), rng.normal(0, 0.01, n_terms * _FACTORS)])
-    mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1):
-        rows = rng.integers(0, len(y), min(batch, len(y)))
-        seen, truth = x[rows].astype(np.float32), y[rows]
-        weights, factors = values[1:n_terms + 1], values[n_terms + 1:].reshape(n_terms, _FACTORS)
-        summed = seen @ factors
-        pairs = 0.5 * ((summed ** 2).sum(axis=1) - seen @ (factors ** 2).sum(axis=1))
-        logit = np.clip(values[0] + seen @ weights + pairs, -30, 30)
-        error = (1 / (1 + np.exp(-logit)) - truth) / len(rows)
-        by_term = error @ seen
-        slope = seen.T @ (error[:, None] * summed) - by_term[:, None] * factors
-        gradient = np.concatenate([[error.sum()], by_term + decay * weights, (slope + decay * factors).ravel()])
-        mean += 0.1 * (gradient - mean)
-        square += 0.001 * (gradient ** 2 - square)
-        values -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return float(values[0]), values[1:n_terms + 1], values[n_terms + 1:].reshape(n_terms, _FACTORS)
+    starts = np.concatenate([[0], ends[:-1]])
+    values = np.zeros((BUCKETS, 1 + _FACTORS), np.float32)
+    squares = np.ones_like(values)
+    last, place = np.full(BUCKETS, -1), np.zeros(BUCKETS, np.int64)
+    bias, bias_square = float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))), 1.0
+    n_batches = -(-len(y) // batch)
+    penalty = np.array([penalties[0]] + [penalties[1]] * _FACTORS) / n_batches
+    for step in range(epochs * n_batches):
+        if step % n_batches == 0:
+            parts = np.array_split(rng.permutation(len(y)), n_batches)
+        rows = parts[step % n_batches]
+        found = np.concatenate([terms[starts[i]:ends[i]] for i in rows])
+        row = np.repeat(np.arange(len(rows)), ends[rows] - starts[rows])
+        present = np.flatnonzero(np.bincount(found, minlength=BUCKETS))
+        place[present] = np.arange(len(present))
+        at = place[found]
+        new = present[last[present] < 0]
+        values[new, 1:] = rng.normal(0, 0.01, (len(new), _FACTORS))
+        last[new] = step - 1
+        own = values[present].astype(np.float64)
+        summed = np.stack([np.bincount(row, own[at, k], len(rows)) for k in range(1 + _FACTORS)], axis=1)
+        squared = np.bincount(row, (own[:, 1:] ** 2).sum(axis=1)[at], len(rows))
+        logit = bias + summed[:, 0] + 0.5 * ((summed[:, 1:] ** 2).sum(axis=1) - squared)
+        error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y[rows]
+        by_term = np.bincount(at, error[row], len(present))
+        slopes = [np.bincount(at, (error * summed[:, k])[row], len(present)) - by_term * own[:, k]
+                  for k in range(1, 1 + _FACTORS)]
+        gradient = np.stack([by_term, *slopes], axis=1)
+        squares[present] += gradient ** 2
+        rate = np.array([rates[0]] + [rates[1] * (2 * step >= epochs * n_batches)] * _FACTORS) / np.sqrt(squares[present])
+        own -= rate * gradient
+        missed = (step - last[present])[:, None]  # a term takes the penalty of all steps since its last one
+        values[present] = np.sign(own) * np.maximum(0, np.abs(own) - rate * penalty * missed)
+        last[present] = step
+        bias_square += error.sum() ** 2
+        bias -= rates[0] * error.sum() / np.sqrt(bias_square)
+    return FactorizationMachine(float(bias), values)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                  max_rows: int = TRAINING_ROWS) -> FactorizationMachine:
-    """Learn from at most about ``max_rows`` labelled documents.
+    """Learn from at most about ``max_rows`` labelled documents, and from all their terms.
 
-    The terms whose occurrence differs most between the labels are chosen by a Spark
-    aggregation; only their occurrences reach the driver. Without labelled rows of both
-    kinds the score is the same for every text.
+    The driver keeps the terms in a temporary file, so that long texts don't fill its memory.
+    Without labelled rows of both kinds the score is the same for every text.
     """
     rows = cut_lineage(training_rows(docs, labels, label, max_rows).select(
         "label", hashed_terms(F.col("text")).alias("terms")))
     n, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < positive < n:
         share = min(max((positive + 0.5) / (n + 1), 0.01), 0.49)
-        return FactorizationMachine(np.zeros(0, np.int64), float(np.log(share / (1 - share))),
-                                    np.zeros(0), np.zeros((0, _FACTORS)))
-    counts = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("label").alias("k"))
-    expected = F.col("n") * F.lit(positive / n)
-    distance = (F.col("k") - expected) / F.sqrt(expected + 1)
-    kept = [r.term for r in counts.orderBy(distance.desc(), "term").limit(KEPT_TERMS).collect()]
-    place = {t: i for i, t in enumerate(kept)}
-    x, y = np.zeros((n, len(kept)), bool), np.zeros(n)
-    for i, (truth, terms) in enumerate(rows.select(
-            "label", F.array_intersect("terms", F.lit(kept))).toLocalIterator()):
-        y[i] = truth
-        x[i, [place[t] for t in terms]] = True
-    return FactorizationMachine(np.array(kept), *_fit(x, y))
+        return FactorizationMachine(float(np.log(share / (1 - share))), np.zeros((BUCKETS, 1 + _FACTORS), np.float32))
+    with tempfile.TemporaryFile() as file:
+        y, sizes = np.zeros(n), np.zeros(n, np.int64)
+        for i, (truth, terms) in enumerate(rows.toLocalIterator()):
+            y[i], sizes[i] = truth, len(terms) // 4
+            file.write(terms)
+        file.flush()
+        terms = np.memmap(file, np.int32, "r") if sizes.any() else np.zeros(0, np.int32)
+        return _fit(terms, np.cumsum(sizes), y)
 
 
 class _KnownWords(dict):
-    """Places of a model's terms that a word has; empty for most words."""
+    """Terms of the words met last."""
 
     def __init__(self, model: FactorizationMachine):
         super().__init__()
         self.model = model
-        self.place = {int(t): i for i, t in enumerate(model.terms)}
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        self[word] = found = tuple(self.place[t] for t in _terms(word) if t in self.place)
+        self[word] = found = tuple(_terms(word))
         return found
 
 

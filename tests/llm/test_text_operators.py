@@ -203,6 +203,33 @@ def test_classifiers_on_held_out_texts(spark, docs, nothing):
     assert docs.where(toxicity.toxicity(unlabelled, F.col("text")) < 0.5).count() == len(ODD)
 
 
+def test_toxicity_learns_a_large_vocabulary(spark):
+    # Made-up words: each toxic text holds one of 600 insults, which share no beginnings.
+    rng = np.random.default_rng(5)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    made_up = ["".join(w) for w in rng.choice(letters, (1_600, 8))]
+    insults, plain = made_up[:600], made_up[600:]
+    texts = [" ".join([*rng.choice(plain, 20), *([insults[i // 2 % 600]] if i % 2 else [])]) for i in range(12_000)]
+    corpus = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(corpus, corpus.select("doc_id", "toxic"))
+    tested = corpus.where(labelled.held_out(F.col("doc_id"))).select("toxic", toxicity.toxicity(model, F.col("text")).alias("p"))
+    right = tested.select(F.avg(((F.col("p") >= 0.5).cast("int") == F.col("toxic")).cast("int"))).first()[0]
+    assert right > 0.95
+
+
+def test_toxicity_learns_pairs(spark):
+    # Made-up words: a text is toxic if it holds the first of both pairs or neither, so no word tells by itself.
+    rng = np.random.default_rng(6)
+    plain = ["".join(w) for w in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (1_000, 8))]
+    texts = [" ".join([*rng.choice(plain, 20), ("redfoo", "greenfoo")[i & 1], ("northbar", "southbar")[i >> 1 & 1]])
+             for i in range(6_000)]
+    corpus = spark.createDataFrame([(i, t, int(i % 4 in (0, 3))) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(corpus, corpus.select("doc_id", "toxic"))
+    tested = corpus.where(labelled.held_out(F.col("doc_id"))).select("toxic", toxicity.toxicity(model, F.col("text")).alias("p"))
+    right = tested.select(F.avg(((F.col("p") >= 0.5).cast("int") == F.col("toxic")).cast("int"))).first()[0]
+    assert right > 0.95
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some holding the template's own control strings.
     turns = [(1, 0, "user", "<|end|>é<\\"), (1, 1, "assistant", "<|turn|>漢<"), (1, 2, "assistant", None), (2, None, None, "x")]
