@@ -182,16 +182,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest id that links reach, the document itself included. Texts
-    without words share fingerprint zero. Rows that repeat an id stay separate rows of one
-    document. A null id takes part in links but never names a component of others.
+    without words share fingerprint zero. Rows that repeat an id are linked by
+    their texts only. A null id takes part in links but never names a component of others.
     """
     marked = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), text_hash(F.col(text_col)).alias("text_hash"),
                                      simhash(F.col(text_col), shingle_words).alias("fingerprint")))
     classes = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     links = close_fingerprints(classes.select("fingerprint"), max_bits, tile)
-    firsts = classes.select(F.col("fingerprint").alias("a"), F.col("first").alias("u"))
-    edges = links.join(firsts, "a").join(firsts.select(F.col("a").alias("b"), F.col("u").alias("v")), "b")
-    reached = smallest_reachable(edges.select("u", "v"))
-    named = classes.join(reached, classes["first"] == reached["node"], "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component_id"))
+    reached = smallest_reachable(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    rooted = classes.join(reached, classes["fingerprint"] == reached["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
+    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = rooted.join(names, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")

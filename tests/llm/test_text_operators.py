@@ -154,6 +154,21 @@ def test_near_duplicates_against_all_pairs(spark, docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    def near_pair(seed):  # made-up texts whose fingerprints differ, but in few bits
+        words = np.random.default_rng(seed).choice([f"w{i}" for i in range(400)], 300).tolist()
+        texts = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in range(0, 300, 5)]
+        prints = [simhash._fingerprint(t.encode(), 3) for t in texts]
+        return next((texts[i], texts[j]) for i in range(60) for j in range(i)
+                    if 1 <= ((prints[i] ^ prints[j]) % (1 << 64)).bit_count() <= 3)
+
+    (a, near_a), (b, near_b), (c, near_c) = map(near_pair, (1, 2, 3))
+    rows = [(5, near_a), (7, a), (7, b), (9, near_b), (3, c), (None, near_c)]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.component_id) for r in found.collect())
+    assert got == [(0, 3), (3, 3), (5, 5), (7, 5), (7, 7), (9, 7)]
+
+
 def test_packing_is_whole_and_tight(docs, nothing):
     from tokenizers import Tokenizer
     path, size = tokenizer("word_bpe_49k.json"), 64
