@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
-    chat_format, decontamination, labelled, licences, packing, quality, sharding, simhash, token_counts, toxicity,
-    vector_search,
+    alignment, chat_format, decontamination, fertility, labelled, licences, packing, quality, sharding, simhash,
+    token_counts, toxicity, vector_search,
 )
 
 
@@ -112,3 +112,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
     return docs.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def tokeniser_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document plain counts, how a public tokenizer copes with it, and whether it is kept."""
+    return fertility.apply_rules(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how the tokens of two public tokenizers line up, in itself and in the corpus."""
+    return alignment.align_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                     _tokenizer("piece_bpe_32k.model"))
