@@ -1,24 +1,23 @@
 """Phase 7, first half: cell-cycle scores and phases, covariate regression, scaling.
 
 Cells arrive in cell-row form with a ``split`` column and log-normalised ``counts``.
-Regression makes every value non-zero, so its output is held as *dense cell rows*: one
-``dense array<double>`` per (split, cell) aligned with a sorted list of feature gene ids.
-Fits are moment aggregates (a 3 × 3 system per split, three sums per split and gene);
-coefficients reach each executor once as a broadcast variable, so neither
-the sparse nor the dense matrix is ever shuffled.
+Regression makes every value non-zero, so its output stays sparse rows with a model
+(``values.FittedValues``) and is expanded only where values are used. Fits are moment aggregates (a 3 × 3
+system per split, three sums per split and gene), so neither the sparse nor the dense matrix is ever shuffled.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from screenframe.functions.hashing import draw_order
 from screenframe.functions.lookup import constant_array
 from screenframe.operators.matrix import gene_sums, to_long
+from screenframe.operators.values import FittedValues, SplitModel, moments
 from screenframe.session import cut_lineage
 
 PHASES = ("G1", "S", "G2M", "unknown")
@@ -131,37 +130,13 @@ def _pinv_table(cells: DataFrame, s: str, g: str) -> DataFrame:
     return cells.sparkSession.createDataFrame(rows, schema)
 
 
-def _residual_rows(ids: list[int], s: str, g: str, keep: list[str], fits: Broadcast):
-    """Arrow-batch densifier: scatter each cell's stored values into its feature positions
-    and subtract the fitted ``b0 + b1·s + b2·g``, where its split has a fit."""
-    lookup = np.full(max(ids) + 1 if ids else 1, -1, dtype=np.int64)
-    lookup[np.asarray(ids, dtype=np.int64)] = np.arange(len(ids))
-
-    def run(batches):
-        for pdf in batches:
-            dense = []
-            for split, gi, vi, sv, gv in zip(pdf["split"], pdf["_g"], pdf["_v"], pdf[s], pdf[g]):
-                x = np.zeros(len(ids))
-                gi = np.asarray(gi, dtype=np.int64)
-                inside = gi < len(lookup)
-                pos = lookup[gi[inside]]
-                x[pos[pos >= 0]] = np.asarray(vi, float)[inside][pos >= 0]
-                if split in fits.value:
-                    x -= np.array([1.0, sv, gv]) @ fits.value[split]
-                dense.append(x)
-            out = pdf[keep].copy()
-            out["dense"] = dense
-            yield out
-
-    return run
-
-
-def regress_covariates(cells: DataFrame, gene_ids: list[int], s: str = "S_score", g: str = "G2M_score") -> DataFrame:
-    """Dense residuals of every feature gene on ``[1, s, g]``, per split.
-
-    Returns the cell rows with ``dense`` (aligned with sorted ``gene_ids``) in place of
-    ``counts``.  A gene constant within a split keeps its values.
+def regress_covariates(cells: DataFrame, gene_ids: list[int], s: str = "S_score", g: str = "G2M_score",
+                       splits: list[str] | None = None) -> FittedValues:
+    """Residuals of every feature gene on ``[1, s, g]``, per split.
+
+    A gene constant within a split keeps its values, and so does every split outside ``splits``, if given.
     """
+    every, cells = cells, cells if splits is None else cells.where(F.col("split").isin(splits))
     ids = sorted(int(x) for x in gene_ids)
     pinv = F.broadcast(_pinv_table(cells, s, g))
     long = to_long(cells, "split", s, g)
@@ -184,25 +159,9 @@ def regress_covariates(cells: DataFrame, gene_ids: list[int], s: str = "S_score"
         for i in range(3)
     ]
     coef = coef.select("split", "pos", *betas)
-    fits = {r["split"]: np.array([r["b0"], r["b1"], r["b2"]])
+    fits = {r["split"]: SplitModel(fit=np.array([r["b0"], r["b1"], r["b2"]]))
             for r in per_group_arrays(coef, ["split"], ["b0", "b1", "b2"]).collect()}
-    return _subtract_fit(cells, ids, s, g, fits)
-
-
-def dense_rows(cells: DataFrame, gene_ids: list[int], s: str = "S_score", g: str = "G2M_score") -> DataFrame:
-    """Dense values of every feature gene as they are, in the form that ``regress_covariates`` returns."""
-    return _subtract_fit(cells, sorted(int(x) for x in gene_ids), s, g, {})
-
-
-def _subtract_fit(cells: DataFrame, ids: list[int], s: str, g: str, fits: dict[str, np.ndarray]) -> DataFrame:
-    """Dense rows less what the coefficients of their split, three for each gene, explain."""
-    joined = cells.withColumn(
-        "_g", F.transform("counts", lambda e: e["gene_id"])
-    ).withColumn("_v", F.transform("counts", lambda e: e["value"])).drop("counts")
-    keep = [f for f in joined.schema.fields if f.name not in ("_g", "_v")]
-    schema = StructType(keep + [StructField("dense", ArrayType(DoubleType()))])
-    known = cells.sparkSession.sparkContext.broadcast(fits)
-    return joined.mapInPandas(_residual_rows(ids, s, g, [f.name for f in keep], known), schema)
+    return FittedValues(every, ids, fits, scores=(s, g))
 
 
 def dense_moments(dense_cells: DataFrame, by: list[str]) -> DataFrame:
@@ -221,21 +180,18 @@ def per_group_arrays(table: DataFrame, by: list[str], cols: list[str]) -> DataFr
     return packed.select(*by, *[F.transform("_p", field(c)).alias(c) for c in cols])
 
 
-def scale_clip(dense_cells: DataFrame, max_value: float = 10.0) -> DataFrame:
+def scale_clip(values: FittedValues, max_value: float = 10.0) -> FittedValues:
     """Divide each gene by its population standard deviation in the split (0 → 1), cap above.
 
     No centring and no lower cap.
     """
-    mom = dense_moments(dense_cells, ["split"])
-    sd = mom.select(
-        "split", "pos",
-        F.sqrt(F.greatest(F.lit(0.0), F.col("s2") / F.col("n") - F.pow(F.col("s1") / F.col("n"), 2))).alias("sd"),
-    ).withColumn("sd", F.when(F.col("sd") > 0, F.col("sd")).otherwise(F.lit(1.0)))
-    arrays = cut_lineage(per_group_arrays(sd, ["split"], ["sd"]))
-    joined = dense_cells.join(F.broadcast(arrays), "split")
-    return joined.withColumn(
-        "dense", F.transform("dense", lambda v, i: F.least(v / F.col("sd")[i], F.lit(float(max_value))))
-    ).drop("sd")
+    models = {}
+    for split, (n, total, squares) in moments(values).items():
+        deviation = np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
+        # What rounding leaves of a constant gene is no deviation.
+        deviation[deviation <= 1e-7 * np.sqrt(squares / n)] = 0
+        models[split] = replace(values.models.get(split, SplitModel()), scale=np.where(deviation > 0, deviation, 1.0))
+    return replace(values, models=models, cap=max_value)
 
 
 def dense_to_long(dense_cells: DataFrame, gene_ids: list[int], *keep: str) -> DataFrame:
@@ -244,12 +200,3 @@ def dense_to_long(dense_cells: DataFrame, gene_ids: list[int], *keep: str) -> Da
     return dense_cells.select(*keep, F.posexplode("dense").alias("_pos", "value")).select(
         *keep, F.element_at(ids_arr, F.col("_pos") + 1).alias("gene_id"), "value"
     )
-
-
-def dense_to_counts(dense_cells: DataFrame, gene_ids: list[int]) -> DataFrame:
-    """Back to cell-row form: ``counts`` holds the non-zero dense values with their gene ids (row-local)."""
-    ids_arr = constant_array(sorted(int(x) for x in gene_ids), "int")
-    entries = F.transform(
-        "dense", lambda v, i: F.struct(F.element_at(ids_arr, i + 1).alias("gene_id"), v.alias("value"))
-    )
-    return dense_cells.withColumn("counts", F.filter(entries, lambda e: e["value"] != 0)).drop("dense")

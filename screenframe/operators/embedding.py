@@ -1,10 +1,9 @@
-"""Uncentred principal components of dense cell rows, per split.
+"""Uncentred principal components of cells, per split.
 
-``XᵀX`` is summed from partial Gram matrices: every task folds its own cells into one
-``G × G`` block per split (NumPy over Arrow batches), the blocks are summed row by row
-in a grouped job, and one task per split takes the eigenvectors of the ``G × G``
-result.  Only gene-sized tables move; the cells are read twice (Gram, projection) and
-never shuffled.
+The axes are the leading eigenvectors of ``XᵀX``, found by a block Krylov method: every pass over the cells multiplies
+a few hundred candidate axes by ``XᵀX``, and the best combinations of all candidates so far are kept. Neither
+``XᵀX``, which has a row and a column for each gene, nor the dense matrix ``X`` is ever built, and all splits
+share the passes.
 """
 
 from __future__ import annotations
@@ -16,76 +15,86 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenframe.session import cut_lineage
+from screenframe.operators.values import Values, blocks, summed_arrays
 
-GRAM_SCHEMA = "split string, row int, vals array<double>"
-AXES_SCHEMA = "split string, component int, loadings array<double>"
 
+class AxisSearch:
+    """Leading eigenvectors of a symmetric matrix that is known only by its products with blocks of vectors.
 
-def _partial_gram(batches):
-    acc: dict[str, np.ndarray] = {}
-    for pdf in batches:
-        for split, grp in pdf.groupby("split"):
-            x = np.stack(grp["dense"].to_numpy()).astype(float)
-            g = x.T @ x
-            acc[split] = acc[split] + g if split in acc else g
-    for split, g in acc.items():
-        yield pd.DataFrame({"split": split, "row": np.arange(g.shape[0], dtype="int32"), "vals": list(g)})
-
-
-def _sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack(pdf["vals"].to_numpy()), axis=0)
-    return pd.DataFrame({"split": [pdf["split"].iloc[0]], "row": [int(pdf["row"].iloc[0])], "vals": [total]})
-
-
-def _top_axes(n_components: int, n_cells: dict[str, int]):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        split = pdf["split"].iloc[0]
-        pdf = pdf.sort_values("row")
-        gram = np.stack(pdf["vals"].to_numpy())
-        vals, vecs = np.linalg.eigh(gram)
-        order = np.argsort(vals)[::-1]
-        k = min(n_components, gram.shape[0], n_cells.get(split, 0))
-        rows = []
-        for c in range(k):
-            v = vecs[:, order[c]]
-            if v[np.argmax(np.abs(v))] < 0:
-                v = -v
-            rows.append((split, c, v))
-        return pd.DataFrame(rows, columns=["split", "component", "loadings"])
-
-    return solve
-
-
-def pca_axes(dense_cells: DataFrame, n_components: int = 50) -> DataFrame:
-    """``split, component, loadings``: top eigenvectors of ``XᵀX`` per split, largest loading positive."""
-    counts = {r["split"]: int(r["n"]) for r in dense_cells.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    width = dense_cells.select(F.size("dense")).first()
-    # A task folds at least as many cells as there are genes: the blocks sent on never exceed the matrix itself.
-    tasks = max(1, sum(counts.values()) // max(1, width[0] if width else 1))
-    partial = dense_cells.select("split", "dense").coalesce(tasks).mapInPandas(_partial_gram, GRAM_SCHEMA)
-    gram = partial.groupBy("split", "row").applyInPandas(_sum_rows, GRAM_SCHEMA)
-    return cut_lineage(gram.groupBy("split").applyInPandas(_top_axes(n_components, counts), AXES_SCHEMA))
-
-
-def pca_embed(dense_cells: DataFrame, axes: DataFrame) -> DataFrame:
-    """``split, cell_id, embedding``: coordinates ``X·V`` of every cell on its split's axes.
-
-    The axes, at most components times genes for each split, reach every executor once.
+    ``block`` is to be multiplied next, until ``done``. An axis is good when its residual is at most ``tolerance`` times
+    the distance to the next eigenvalue, which bounds its error.
     """
-    loadings: dict[str, list] = {}
-    for row in axes.orderBy("split", "component").collect():
-        loadings.setdefault(row["split"], []).append(row["loadings"])
-    known = dense_cells.sparkSession.sparkContext.broadcast({s: np.array(v).T for s, v in loadings.items()})
+
+    def __init__(self, size: int, wanted: int, tolerance: float, seed: int = 0):
+        self.wanted, self.tolerance = min(wanted, size), tolerance
+        self.rng = np.random.default_rng(seed)
+        self.width = min(size, 3 * self.wanted)
+        self.block = np.linalg.qr(self.rng.normal(size=(size, self.width)))[0]
+        self.basis = self.image = np.empty((size, 0))
+        self.done = self.wanted == 0
+
+    def learn(self, product: np.ndarray) -> None:
+        """Take in the product of the matrix with ``block``."""
+        basis, image = np.hstack([self.basis, self.block]), np.hstack([self.image, product])
+        small = basis.T @ image
+        values, turn = np.linalg.eigh((small + small.T) / 2)
+        values, turn = values[::-1], turn[:, ::-1]
+        kept = min(len(values), 6 * self.width)  # the memory of the search is bounded
+        self.basis, self.image, values = basis @ turn[:, :kept], image @ turn[:, :kept], values[:kept]
+        lead = slice(0, self.width)
+        residual = self.image[:, lead] - self.basis[:, lead] * values[lead]
+        apart = np.abs(np.diff(values, append=0))
+        apart = np.maximum(np.minimum(apart, np.append(np.inf, apart[:-1])), 1e-6 * max(values[0], 1e-300))
+        error = np.linalg.norm(residual, axis=0)[:self.wanted] / apart[:self.wanted]
+        for _ in range(2):  # once more against rounding
+            residual -= self.basis @ (self.basis.T @ residual)
+        fresh, sizes, _ = np.linalg.svd(residual, full_matrices=False)
+        self.block = fresh[:, sizes > 1e-11 * values[0]]
+        self.done = bool((error <= self.tolerance).all()) or not self.block.shape[1]
+
+    def axes(self) -> np.ndarray:
+        """One axis in each column, the best first, each with its largest loading positive (the first one, in a tie)."""
+        found = self.basis[:, :self.wanted]
+        largest = (np.abs(found) >= np.abs(found).max(axis=0, initial=0) * (1 - 1e-9)).argmax(axis=0)
+        return found * np.where(found[largest, np.arange(found.shape[1])] < 0, -1, 1)
+
+
+def pca_axes(values: Values, n_components: int = 50, tolerance: float = 1e-6, max_passes: int = 100) -> dict[str, np.ndarray]:
+    """Genes × components for each split: at most ``n_components``, and no more than the split has cells or genes."""
+    n_genes, expand = len(values.gene_ids), values.expand()
+    sizes = {r["split"]: r["count"] for r in values.cells.groupBy("split").count().collect()}
+    searches = {split: AxisSearch(n_genes, min(n_components, n), tolerance) for split, n in sizes.items()}
+    rows = values.rows()
+    for _ in range(max_passes):
+        open_blocks = {split: search.block for split, search in searches.items() if not search.done}
+        if not open_blocks:
+            break
+        shared = rows.sparkSession.sparkContext.broadcast(open_blocks)
+
+        def partial(batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+            total: dict[str, np.ndarray] = {}
+            for split, _, x in blocks(batches, expand, n_genes):
+                total[split] = total.get(split, 0) + x.T @ (x @ shared.value[split])
+            return total
+
+        products = summed_arrays(rows.where(F.col("split").isin(list(open_blocks))), partial)
+        for split, block in open_blocks.items():
+            searches[split].learn(products[split].reshape(block.shape))
+        shared.destroy()
+    return {split: search.axes() for split, search in searches.items()}
+
+
+def pca_embed(values: Values, axes: dict[str, np.ndarray], keep: tuple[str, ...] = ()) -> DataFrame:
+    """``split, cell_id, *keep, embedding``: coordinates of every cell on its split's axes."""
+    known, expand, n_genes = values.cells.sparkSession.sparkContext.broadcast(axes), values.expand(), len(values.gene_ids)
+    names = ["split", "cell_id", *keep]
+    kinds = ", ".join(f"{n} {values.cells.schema[n].dataType.simpleString()}" for n in names)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for split, cells in pdf.groupby("split"):
-                coordinates = np.stack(cells["dense"].to_numpy()) @ known.value[split]
-                yield cells[["split", "cell_id"]].assign(embedding=list(coordinates))
+        for split, cells, x in blocks(batches, expand, n_genes):
+            yield cells[names].assign(embedding=list(x @ known.value[split]))
 
-    return dense_cells.select("split", "cell_id", "dense").mapInPandas(
-        project, "split string, cell_id long, embedding array<double>")
+    return values.rows().mapInPandas(project, f"{kinds}, embedding array<double>")
 
 
 def embedding_long(embedded: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from screenframe import CONTROL_LABEL
 from screenframe.functions.lookup import mask_array
 from screenframe.operators.matrix import counts_value_of, keep_genes, to_long
-from screenframe.operators.ranking import broadcast_if_small
 from screenframe.session import cut_lineage
 
 
@@ -84,10 +83,10 @@ def escaper_rules(targets: DataFrame, thresholds: DataFrame) -> DataFrame:
 def flag_escapers(cells: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``target_id``, ``target_value`` and ``is_escaper`` to each cell row.
 
-    The rule table has one row per label and is broadcast; the target value is read from
-    the row's own counts, so no shuffle of cells happens.
+    The rule table has one row per label, so the planner broadcasts it by its size; the target value is
+    read from the row's own counts, and cells are not shuffled.
     """
-    joined = cells.join(broadcast_if_small(rules), "perturbation", "left")
+    joined = cells.join(rules, "perturbation", "left")
     return joined.withColumn(
         "target_value", F.when(F.col("target_id").isNotNull(), counts_value_of(F.col("target_id")))
     ).withColumn(
@@ -137,9 +136,8 @@ def group_sizes(cells: DataFrame) -> DataFrame:
     )
 
 
-def filter_small_groups(cells: DataFrame, min_cells: int = 50, control: str = CONTROL_LABEL) -> DataFrame:
-    """Keep control cells and cells of labels with at least ``min_cells`` cells."""
-    keep = label_table(cells).filter(
+def kept_labels(cells: DataFrame, min_cells: int = 50, control: str = CONTROL_LABEL) -> DataFrame:
+    """``perturbation`` of the control and of every label with at least ``min_cells`` cells."""
+    return label_table(cells).filter(
         (F.col("n_cells") >= min_cells) | (F.col("perturbation") == control)
     ).select("perturbation")
-    return cells.join(broadcast_if_small(keep), "perturbation", "left_semi")

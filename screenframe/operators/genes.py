@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenframe.operators.matrix import gene_sums
-from screenframe.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -64,55 +63,50 @@ def match_marker_genes(markers: DataFrame, genes: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class GeneTriage:
-    metrics: DataFrame        # gene_id, n_cells, total, mean, ... for remaining genes
-    status: DataFrame         # gene_id, gene, ambient, adaptive, status (null when dropped)
-    kept_ids: list[int]
-    rescued_targets: list[tuple[int, str]]
-    rescued_markers: list[tuple[int, str]]
-    waterfall: DataFrame
-
-
-def triage_genes(
-    cells: DataFrame,
-    genes: DataFrame,
-    targets: DataFrame,
-    markers: DataFrame,
-    p: GeneFilterParams = GeneFilterParams(),
-) -> GeneTriage:
-    """Decide the kept genes of the remaining ``genes`` over the remaining ``cells``."""
-    spark = cells.sparkSession
+def gene_status(cells: DataFrame, genes: DataFrame, targets: DataFrame, markers: DataFrame,
+                p: GeneFilterParams = GeneFilterParams()) -> DataFrame:
+    """Per gene of ``genes`` its metrics over ``cells``, both filters and ``status``, null for a dropped gene."""
     n = cells.count()
-    metrics = cut_lineage(gene_metrics(cells, genes, n))
-    target_ids = targets.select("gene_id").distinct()
-    marker_ids = markers.select("gene_id").distinct()
     flagged = (
-        metrics.join(genes.select("gene_id", "gene"), "gene_id")
+        gene_metrics(cells, genes, n).join(genes.select("gene_id", "gene"), "gene_id")
         .withColumn("ambient", ambient_pass(p))
         .withColumn("adaptive", F.col("ambient") & adaptive_pass(n, p))
-        .join(target_ids.withColumn("_is_target", F.lit(True)), "gene_id", "left")
-        .join(marker_ids.withColumn("_is_marker", F.lit(True)), "gene_id", "left")
+        .join(targets.select("gene_id").distinct().withColumn("_is_target", F.lit(True)), "gene_id", "left")
+        .join(markers.select("gene_id").distinct().withColumn("_is_marker", F.lit(True)), "gene_id", "left")
     )
     rescue_t = F.lit(p.rescue_targets) & F.coalesce("_is_target", F.lit(False))
-    status = cut_lineage(flagged.withColumn(
+    return flagged.withColumn(
         "status",
         F.when(F.col("adaptive"), F.lit("pass"))
         .when(rescue_t, F.lit("target"))
         .when(F.coalesce("_is_marker", F.lit(False)), F.lit("marker")),
-    ).drop("_is_target", "_is_marker"))
-    rows = status.select("gene_id", "gene", "ambient", "adaptive", "status").collect()
-    kept = sorted(int(r["gene_id"]) for r in rows if r["status"] is not None)
-    rescued_t = sorted(((int(r["gene_id"]), r["gene"]) for r in rows if r["status"] == "target"), key=lambda t: t[1].encode())
-    rescued_m = sorted((int(r["gene_id"]), r["gene"]) for r in rows if r["status"] == "marker")
-    counts = [
-        (0, "start", len(rows)),
-        (1, "ambient", sum(1 for r in rows if r["ambient"])),
-        (2, "adaptive", sum(1 for r in rows if r["adaptive"])),
-        (3, "rescued", len(kept)),
-    ]
-    waterfall = spark.createDataFrame(counts, "step_no int, step string, remaining long")
-    return GeneTriage(metrics, status, kept, rescued_t, rescued_m, waterfall)
+    ).drop("_is_target", "_is_marker")
+
+
+@dataclass(frozen=True)
+class GeneTriage:
+    """The decisions of a ``gene_status`` table, in lists no longer than the gene panel."""
+
+    status: DataFrame
+    kept_ids: list[int]
+    rescued_targets: list[tuple[int, str]]
+    rescued_markers: list[tuple[int, str]]
+    waterfall: DataFrame
+
+    @staticmethod
+    def of(status: DataFrame) -> "GeneTriage":
+        rows = status.select("gene_id", "gene", "ambient", "adaptive", "status").collect()
+        kept = sorted(int(r["gene_id"]) for r in rows if r["status"] is not None)
+        rescued_t = sorted(((int(r["gene_id"]), r["gene"]) for r in rows if r["status"] == "target"), key=lambda t: t[1].encode())
+        rescued_m = sorted((int(r["gene_id"]), r["gene"]) for r in rows if r["status"] == "marker")
+        counts = [
+            (0, "start", len(rows)),
+            (1, "ambient", sum(1 for r in rows if r["ambient"])),
+            (2, "adaptive", sum(1 for r in rows if r["adaptive"])),
+            (3, "rescued", len(kept)),
+        ]
+        waterfall = status.sparkSession.createDataFrame(counts, "step_no int, step string, remaining long")
+        return GeneTriage(status, kept, rescued_t, rescued_m, waterfall)
 
 
 def rescued_targets_frame(spark, triage: GeneTriage) -> DataFrame:

@@ -1,9 +1,10 @@
 """Removal of lane effects from cell embeddings by soft clustering and linear correction, in turns.
 
-Each round first clusters the corrected embeddings, favouring clusters in which a cell's lane is rare,
-and then fits lane offsets per cluster to the original embeddings and subtracts them. Cells stay
-in blocks of one lane. The sums of a pass are added up in Spark and kept per lane, so what
-the driver holds is the size of the clusters, whatever the number of lanes.
+A round reads the cells once. It moves each cell by the corrections found so far, shares it out over clusters, favouring
+those in which its lane is rare, and adds up cells and embeddings per lane and cluster. These sums give the next
+cluster centres and one more correction, which subtracts from each lane its offset in each cluster.
+Cells stay in blocks of one lane and are not written again: a block repeats the earlier corrections from the few
+numbers kept for its lane.
 """
 
 from __future__ import annotations
@@ -13,17 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenframe.operators.blocks import embedding_length, matrix, pack_cells, with_model
+from screenframe.operators.metacells import kmeans
+from screenframe.operators.values import summed_arrays
 from screenframe.session import cut_lineage
 
 LANE = ["split", "lane"]
-BLOCK_SCHEMA = ("split string, lane string, cell_ids array<long>, original array<array<double>>, "
-                "current array<array<double>>, moved double, norm double")
+#: Cells of a split from which the first centres are found; every later step uses all cells.
+START_CELLS = 3_000
+#: Rounds that only place the clusters, before anything is corrected.
+FIRST_ROUNDS = 2
+STEP = "struct<lane_cells:array<double>,n:array<double>,totals:array<double>>"
 
 
 class Clusters(NamedTuple):
@@ -50,61 +56,80 @@ def _memberships(x: np.ndarray, clusters: Clusters, lane_cells: np.ndarray | Non
     return share / share.sum(axis=1, keepdims=True)
 
 
-def _block_sums(model: dict[str, Clusters], column: str, sigma: float, theta: float) -> Callable:
-    """Per block and cluster: soft number of cells and their sum of unit or original embeddings."""
+class Correction(NamedTuple):
+    """The clusters of each correction made so far and how strongly they bind."""
+
+    steps: list[dict[str, Clusters]]
+    ridge: float
+    sigma: float
+    theta: float
+
+    def apply(self, split: str, original: np.ndarray, steps) -> tuple[np.ndarray, np.ndarray]:
+        """Embeddings of cells of one lane before and after the last correction."""
+        before = current = original
+        for model, step in zip(self.steps, steps):
+            clusters, n = model[split], np.asarray(step["n"], float)[:, None]
+            offsets = (np.reshape(step["totals"], (len(n), -1)) - n * clusters.base) / (n + self.ridge)
+            member = _memberships(current, clusters, step["lane_cells"], self.sigma, self.theta)
+            before, current = current, original - member @ offsets
+        return before, current
+
+
+def _lane_sums(made: Correction, model: dict[str, Clusters]) -> Callable:
+    """Per block and cluster: soft number of cells, their original and unit embeddings, and the last movement."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples():
-                current = matrix(row.current)
-                member = _memberships(current, model[row.split], row.lane_cells, sigma, theta)
-                sums = member.T @ (_unit(current) if column == "current" else matrix(row.original))
-                yield pd.DataFrame({"split": row.split, "lane": row.lane, "cluster": np.arange(len(sums)),
-                                    "n": member.sum(axis=0), "total": list(sums)})
+                original = matrix(row.original)
+                before, current = made.apply(row.split, original, row.steps)
+                member = _memberships(current, model[row.split], row.lane_cells, made.sigma, made.theta)
+                moved = np.zeros((member.shape[1], 2))
+                moved[0] = ((current - before) ** 2).sum(), (original ** 2).sum()
+                sums = np.hstack([member.sum(axis=0)[:, None], moved, member.T @ original, member.T @ _unit(current)])
+                yield pd.DataFrame({"split": row.split, "lane": row.lane, "cluster": np.arange(len(sums)), "sums": list(sums)})
 
     return run
 
 
-def _subtract_offsets(model: dict[str, Clusters], ridge: float, sigma: float, theta: float) -> Callable:
-    """Blocks whose current embeddings are the original ones less their lane's offset in each cluster."""
+def _cluster_sums(ridge: float) -> Callable:
+    """Lane sums added up per split; for the base each lane counts less the larger it is, as only offsets are penalised."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+        total: dict[str, np.ndarray] = {}
         for pdf in batches:
-            for row in pdf.itertuples():
-                clusters, current, original = model[row.split], matrix(row.current), matrix(row.original)
-                member = _memberships(current, clusters, row.lane_cells, sigma, theta)
-                n = np.asarray(row.fit_cells, float)[:, None]
-                offsets = (matrix(row.fit_totals) - n * clusters.base) / (n + ridge)
-                corrected = original - member @ offsets
-                yield pd.DataFrame({
-                    "split": [row.split], "lane": [row.lane], "cell_ids": [row.cell_ids], "original": [row.original],
-                    "current": [list(corrected)], "moved": [float(((corrected - current) ** 2).sum())],
-                    "norm": [float((original ** 2).sum())]})
+            for split, sums in zip(pdf["split"], pdf["sums"]):
+                sums = matrix(sums)
+                width = (sums.shape[1] - 3) // 2
+                free = ridge / (sums[:, :1] + ridge)
+                found = np.hstack([sums[:, :3], sums[:, 3 + width:], free * sums[:, :1], free * sums[:, 3:3 + width]])
+                total[split] = total.get(split, 0) + found
+        return total
 
     return run
 
 
 def _start(cells: DataFrame, splits: dict[str, int], n_clusters: int | None, seed: int) -> dict[str, Clusters]:
-    """Centres from k-means on unit embeddings, for each of the few splits."""
-    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v * v))
-    unit = cells.select("split", array_to_vector(
-        F.transform("embedding", lambda v: v / F.greatest(size, F.lit(1e-12)))).alias("unit"))
-    model = {}
+    """Centres by k-means on a bounded number of cells of each split."""
+    place, model = F.pmod(F.xxhash64("cell_id"), F.lit(1 << 30)), {}
     for split, n in splits.items():
-        k = n_clusters or max(1, min(100, round(n / 30)))
-        fitted = KMeans(k=max(2, k), seed=seed, maxIter=10, featuresCol="unit").fit(unit.where(F.col("split") == split))
-        centers = _unit(np.array(fitted.clusterCenters())[:k])
-        model[split] = Clusters(centers, np.ones(len(centers)))
+        share = min(1.0, START_CELLS / n)
+        drawn = cells.where((F.col("split") == split) & (place < round(share * (1 << 30)))).select("cell_id", "embedding")
+        x = _unit(matrix([r["embedding"] for r in sorted(drawn.collect(), key=lambda r: r["cell_id"])]))
+        k = min(n_clusters or max(1, min(100, round(n / 30))), len(x))
+        labels = kmeans(x, k, seed, n_iter=10)
+        centers = np.array([x[labels == c].mean(axis=0) for c in np.unique(labels)])
+        model[split] = Clusters(_unit(centers), np.ones(len(centers)))
     return model
 
 
 def harmony(embedded: DataFrame, batch_col: str = "batch", n_clusters: int | None = None, sigma: float = 0.1,
-            theta: float = 2.0, ridge: float = 1.0, max_rounds: int = 10, cluster_rounds: int = 3, seed: int = 0,
+            theta: float = 2.0, ridge: float = 1.0, max_rounds: int = 10, seed: int = 0,
             tolerance: float = 1e-3) -> DataFrame:
     """``embedded`` with lane effects taken out of ``embedding``, per split.
 
-    Rounds end when the mean squared change falls below ``tolerance`` squared times the mean squared length, or
-    after ``max_rounds``. Cells without a lane keep their embedding; an empty table stays empty.
+    After ``max_rounds`` corrections, or once the mean squared change falls below ``tolerance`` squared times the
+    mean squared length, the embeddings stand. Cells without a lane keep theirs; an empty table stays empty.
     """
     known = embedded.where(F.col(batch_col).isNotNull()).select(
         "split", F.col(batch_col).cast("string").alias("lane"), "cell_id", "embedding")
@@ -113,70 +138,50 @@ def harmony(embedded: DataFrame, batch_col: str = "batch", n_clusters: int | Non
     if not splits or not width:
         return embedded
     model = _start(known, splits, n_clusters, seed)
-    listed = F.transform("cells", lambda c: c["embedding"])
-    blocks = cut_lineage(pack_cells(known, LANE).select(
-        *LANE, F.transform("cells", lambda c: c["cell_id"]).alias("cell_ids"), listed.alias("original"),
-        listed.alias("current")))
-    lanes = cut_lineage(blocks.select(*LANE).distinct().withColumn("lane_cells", F.lit(None).cast("array<double>")))
-    lane_bytes = 16 * (width + 1) * max(len(c.centers) for c in model.values()) * lanes.count()
-
-    def lane_sums(column: str) -> DataFrame:
-        parts = with_model(blocks, lanes, LANE, lane_bytes).mapInPandas(
-            _block_sums(model, column, sigma, theta),
-            "split string, lane string, cluster int, n double, total array<double>")
-        return cut_lineage(parts.groupBy(*LANE, "cluster").agg(F.sum("n").alias("n"), _array_sum(F.col("total"), width)))
-
-    def per_lane(sums: DataFrame, cells: str, totals: str) -> DataFrame:
-        rows = F.sort_array(F.collect_list(F.struct("cluster", "n", "total")))
-        return sums.groupBy(*LANE).agg(F.transform(rows, lambda e: e["n"]).alias(cells),
-                                       F.transform(rows, lambda e: e["total"]).alias(totals))
-
+    cells = cut_lineage(pack_cells(known, LANE).select(
+        *LANE, F.transform("cells", lambda c: c["cell_id"]).alias("cell_ids"),
+        F.transform("cells", lambda c: c["embedding"]).alias("original")))
+    lanes = cut_lineage(cells.select(*LANE).distinct().select(
+        *LANE, F.lit(None).cast("array<double>").alias("lane_cells"), F.array().cast(f"array<{STEP}>").alias("steps")))
+    lane_bytes = 8 * (width + 2) * max(len(c.centers) for c in model.values()) * lanes.count() * max_rounds
+    made = Correction([], ridge, sigma, theta)
     # All cells move at once; whole steps would swap the lanes of two clusters to and fro.
     pace = 1.0 / (1.0 + theta)
-    for _ in range(max_rounds):
-        for _ in range(cluster_rounds):
-            sums = lane_sums("current")
-            before, model = model, _collect_clusters(sums, width)
-            counted = lanes.join(per_lane(sums, "_new_cells", "_totals"), LANE)
-            lanes = cut_lineage(counted.select(*LANE, F.coalesce(
-                F.zip_with("lane_cells", "_new_cells", lambda old, new: old + (new - old) * pace),
-                "_new_cells").alias("lane_cells")))
-            if all(np.abs(model[s].centers - before[s].centers).max() < 1e-3 for s in model):
-                break
-        fit = lane_sums("original")
-        # The least-squares centre when only lane offsets are penalised.
-        weighted = fit.withColumn("_free", F.lit(ridge) / (F.col("n") + ridge)).select(
-            "split", "cluster", (F.col("n") * F.col("_free")).alias("_n"),
-            F.transform("total", lambda v: v * F.col("_free")).alias("_total"))
-        bases = _collect_clusters(weighted.toDF("split", "cluster", "n", "total"), width, unit=False)
-        model = {s: c._replace(base=bases[s].centers) for s, c in model.items()}
-        fitted = lanes.join(per_lane(fit, "fit_cells", "fit_totals"), LANE)
-        blocks = cut_lineage(with_model(blocks.select(*LANE, "cell_ids", "original", "current"), fitted, LANE,
-                                        lane_bytes).mapInPandas(
-            _subtract_offsets(model, ridge, sigma, theta), BLOCK_SCHEMA))
-        moved, norm = blocks.agg(F.sum("moved"), F.sum("norm")).first()
-        if moved <= tolerance ** 2 * norm:
+    for turn in range(FIRST_ROUNDS + max_rounds):
+        sums = with_model(cells, lanes, LANE, lane_bytes).mapInPandas(
+            _lane_sums(made, model), "split string, lane string, cluster int, sums array<double>")
+        added = sums.groupBy(*LANE, "cluster").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+        listed = F.sort_array(F.collect_list(F.struct("cluster", "sums")))
+        added = added.groupBy(*LANE).agg(F.transform(listed, lambda e: e["sums"]).alias("sums"))
+        counted = cut_lineage(lanes.join(added, LANE))
+        totals = summed_arrays(counted.select("split", "sums"), _cluster_sums(ridge))
+        found = {}
+        for split, flat in totals.items():
+            total = flat.reshape(len(model[split].centers), -1)
+            length = (total.shape[1] - 4) // 2
+            found[split] = (total[:, 1:3].sum(axis=0), Clusters(
+                _unit(total[:, 3:3 + length]), total[:, 0],
+                total[:, 4 + length:] / np.maximum(total[:, 3 + length:4 + length], 1e-12)))
+        moved, norm = np.sum([f[0] for f in found.values()], axis=0)
+        if made.steps and moved <= tolerance ** 2 * norm:
             break
-    corrected = blocks.select("split", F.explode(F.arrays_zip("cell_ids", "current")).alias("c")).select(
-        "split", F.col("c.cell_ids").alias("cell_id"), F.col("c.current").alias("_corrected"))
+        n = F.transform("sums", lambda s: s[0])
+        steps = F.col("steps")
+        if turn >= FIRST_ROUNDS:
+            made = made._replace(steps=[*made.steps, {s: c._replace(base=found[s][1].base) for s, c in model.items()}])
+            originals = F.flatten(F.transform("sums", lambda s: F.slice(s, 4, ((F.size(s) - 3) / 2).cast("int"))))
+            steps = F.concat("steps", F.array(F.struct("lane_cells", n.alias("n"), originals.alias("totals")).cast(STEP)))
+        lanes = counted.select(*LANE, F.coalesce(
+            F.zip_with("lane_cells", n, lambda old, new: old + (new - old) * pace), n).alias("lane_cells"), steps.alias("steps"))
+        model = {s: f[1] for s, f in found.items()}
+
+    def correct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples():
+                _, current = made.apply(row.split, matrix(row.original), row.steps)
+                yield pd.DataFrame({"split": row.split, "cell_id": row.cell_ids, "_corrected": list(current)})
+
+    corrected = with_model(cells, lanes, LANE, lane_bytes).mapInPandas(
+        correct, "split string, cell_id long, _corrected array<double>")
     return embedded.join(corrected, ["split", "cell_id"], "left").withColumn(
         "embedding", F.coalesce("_corrected", "embedding")).select(*embedded.columns)
-
-
-def _array_sum(values: Column, width: int) -> Column:
-    """Sum of arrays by place; the arrays of a group are equally long, at most ``width``."""
-    sums = F.array(*[F.sum(F.get(values, F.lit(i))) for i in range(width)])
-    return F.filter(sums, lambda v: v.isNotNull()).alias("total")
-
-
-def _collect_clusters(sums: DataFrame, width: int, unit: bool = True) -> dict[str, Clusters]:
-    """Lane sums added up per split and cluster: a table of a few hundred rows."""
-    rows = sums.groupBy("split", "cluster").agg(F.sum("n").alias("n"), _array_sum(F.col("total"), width))
-    found = {}
-    for row in rows.orderBy("split", "cluster").collect():
-        found.setdefault(row["split"], []).append((row["n"], row["total"]))
-    model = {}
-    for split, clusters in found.items():
-        n, totals = np.array([c[0] for c in clusters]), np.array([c[1] for c in clusters])
-        model[split] = Clusters(_unit(totals) if unit else totals / np.maximum(n, 1e-12)[:, None], n)
-    return model

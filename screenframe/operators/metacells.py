@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
+from screenframe.functions.lookup import constant_array
 from screenframe.operators.blocks import embedding_length, matrix, pack_cells, with_model
 from screenframe.operators.matrix import to_long
 from screenframe.operators.ranking import broadcast_if_small, rank_within_groups
+from screenframe.operators.values import Values, blocks
 from screenframe.session import cut_lineage, work_root
+from screenframe.sources.store import path_exists
 
 GROUP = ["split", "perturbation"]
 REGION_SCHEMA = "split string, perturbation string, region int, cell_id long, embedding array<double>"
@@ -36,7 +39,7 @@ def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
                            for i in range(0, len(x), step)])
 
 
-def _kmeans(x: np.ndarray, k: int, seed: int, n_iter: int = 50) -> np.ndarray:
+def kmeans(x: np.ndarray, k: int, seed: int, n_iter: int = 50) -> np.ndarray:
     """Seeded k-means++ initialisation and Lloyd iterations; returns labels."""
     n = len(x)
     if k >= n:
@@ -92,7 +95,7 @@ def _place_in_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 def _cluster_region(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("cell_id")
-        labels = _kmeans(matrix(pdf["embedding"]), int(pdf["_k"].iloc[0]), seed)
+        labels = kmeans(matrix(pdf["embedding"]), int(pdf["_k"].iloc[0]), seed)
         return pdf[[*GROUP, "cell_id"]].assign(metacell=pdf["_first"] + labels)
 
     return run
@@ -111,9 +114,9 @@ def assign_kmeans(embedded: DataFrame, cells_per_metacell: int = 10, seed: int =
     sizes = sizes.withColumn("_total_k", F.greatest(F.lit(1), F.floor(F.col("_n") / cells_per_metacell)))
     sizes = broadcast_if_small(sizes.withColumn("_regions", F.floor(F.sqrt("_total_k"))))
     seeds = sizes.agg(F.sum("_regions")).first()[0] or 0
-    blocks = with_model(pack_cells(cells, GROUP), _region_seeds(cells, sizes, seed), GROUP,
+    packed = with_model(pack_cells(cells, GROUP), _region_seeds(cells, sizes, seed), GROUP,
                         8 * seeds * embedding_length(cells))
-    placed = cut_lineage(blocks.mapInPandas(_place_in_regions, REGION_SCHEMA))
+    placed = cut_lineage(packed.mapInPandas(_place_in_regions, REGION_SCHEMA))
 
     so_far = Window.partitionBy(*GROUP).orderBy("region")
     regions = placed.groupBy(*GROUP, "region").agg(F.count("*").alias("_cells")).join(sizes, GROUP)
@@ -155,6 +158,37 @@ def aggregate(cells: DataFrame, assignment: DataFrame) -> DataFrame:
     ).filter(F.col("mean") != 0)
 
 
+def aggregate_values(values: Values, assignment: DataFrame, gene_ids: list[int] | None = None) -> DataFrame:
+    """``aggregate`` for values that are dense, of ``gene_ids`` if given.
+
+    Rows travel as they are kept and are expanded where their metacell is, so the dense matrix is not shuffled.
+    """
+    wanted = [i for i, g in enumerate(values.gene_ids) if gene_ids is None or g in set(gene_ids)]
+    keys, expand, n_genes = [*GROUP, "metacell"], values.expand(), len(values.gene_ids)
+    placed = values.rows(values.cells.join(assignment, ["split", "cell_id", "perturbation"]))
+    placed = placed.repartition(*keys).sortWithinPartitions(*keys)
+
+    def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, n, total = None, 0, None
+        for _, cells, x in blocks(batches, expand, n_genes):
+            out, names = [], list(zip(*(cells[key] for key in keys)))
+            starts = [i for i, name in enumerate(names) if i == 0 or name != names[i - 1]]
+            for start, end in zip(starts, [*starts[1:], len(names)]):
+                if names[start] != last:
+                    if n:
+                        out.append((*last, n, total / n))
+                    last, n, total = names[start], 0, 0.0
+                n, total = n + end - start, total + x[start:end, wanted].sum(axis=0)
+            yield pd.DataFrame(out, columns=[*keys, "n", "means"])
+        if n:
+            yield pd.DataFrame([(*last, n, total / n)], columns=[*keys, "n", "means"])
+
+    means = placed.mapInPandas(average, "split string, perturbation string, metacell int, n long, means array<double>")
+    ids = constant_array([values.gene_ids[i] for i in wanted], "int")
+    return means.select(*keys, "n", F.posexplode("means").alias("place", "mean")).where("mean != 0").select(
+        *keys, F.get(ids, F.col("place")).alias("gene_id"), "mean", F.col("n").alias("n_cells_in_metacell"))
+
+
 def control_centroid(meta: DataFrame, control: str = CONTROL_LABEL, split: str = "train") -> DataFrame:
     """Per gene: the sum of train control metacell means over the number of control metacells."""
     ctrl = meta.filter((F.col("split") == split) & (F.col("perturbation") == control))
@@ -189,19 +223,13 @@ def perturbed_centroid(meta: DataFrame, control: str = CONTROL_LABEL, split: str
 
 # --- restartable aggregation ------------------------------------------------------------
 
-def _path_exists(spark, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def commit_bucket(cells: DataFrame, assignment: DataFrame, store: str, bucket: int, n_buckets: int) -> None:
     """Aggregate one bucket of labels into ``store``, unless it is there already.
 
     The marker of a bucket is written after its data, so a stop between the two recomputes it.
     """
     spark, marker = cells.sparkSession, f"{store}/_committed/bucket={bucket}"
-    if _path_exists(spark, marker):
+    if path_exists(spark, marker):
         return
     inside = F.pmod(F.xxhash64("perturbation"), F.lit(n_buckets)) == bucket
     aggregate(cells.filter(inside), assignment.filter(inside)).write.mode("overwrite").parquet(

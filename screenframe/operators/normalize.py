@@ -21,18 +21,19 @@ def split_median_totals(cells: DataFrame, by: str = "split") -> DataFrame:
 
 
 def normalize_total(cells: DataFrame, target_sum: float | None = None, by: str = "split") -> DataFrame:
-    """Scale every cell so its stored values sum to ``T``; cells of total 0 are dropped.
+    """Scale every cell so its stored values sum to ``T``; cells of total 0 stay, without values.
 
     ``T`` is ``target_sum`` when given, else the median positive total of the cell's
     split.  Totals cover the genes present in ``counts`` (restrict genes first).
     """
-    with_total = cells.withColumn("_total", counts_total("counts")).filter(F.col("_total") > 0)
+    with_total = cells.withColumn("_total", counts_total("counts"))
     if target_sum is not None:
         with_t = with_total.withColumn("_T", F.lit(float(target_sum)))
     else:
         medians = split_median_totals(cells, by).select(by, F.col("target").alias("_T"))
-        with_t = with_total.join(F.broadcast(medians), by)
-    scaled = map_values(with_t, lambda v, e: v * F.col("_T") / F.col("_total"))
+        with_t = with_total.join(F.broadcast(medians), by, "left")
+    filled = with_t.withColumn("counts", F.filter("counts", lambda e: F.col("_total") > 0))
+    scaled = map_values(filled, lambda v, e: v * F.col("_T") / F.col("_total"))
     return scaled.drop("_total", "_T")
 
 

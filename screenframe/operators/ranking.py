@@ -8,6 +8,8 @@ small table of per-(partition, group) counts turns local numbers into exact grou
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,3 +76,36 @@ def first_n(df: DataFrame, n: int, order_cols: list[str | Column], group_cols: l
     """The first ``n`` rows of each group (or of the table) by ``order_cols``; exact."""
     ranked = rank_within_groups(df, list(group_cols or []), order_cols, "_rank")
     return ranked.filter(F.col("_rank") < n).drop("_rank")
+
+
+def _share(draw: str) -> Column:
+    """The place of a 64-bit hash in its range, from 0 to 1."""
+    return F.col(draw) / F.lit(2.0 ** 64) + F.lit(0.5)
+
+
+def sample_by_draw(df: DataFrame, n: int, draw: Column, keys: list[str]) -> DataFrame:
+    """``n`` rows of ``df``, or all if fewer: those of the smallest hash ``draw``, ties by ``keys``.
+
+    Hashes are even, so the count tells which share of them holds the sample with eight standard deviations to
+    spare. Only that share is sorted.
+    """
+    enough = (n + 8 * math.sqrt(n) + 8) / max(1, df.count())
+    drawn = df.withColumn("_draw", draw)
+    return drawn.where(_share("_draw") <= enough).orderBy("_draw", *keys).limit(n).drop("_draw")
+
+
+def draw_cuts(rows: DataFrame, group: str, key: str, wanted: DataFrame) -> DataFrame:
+    """``group, place, cut``: the ``(_draw, key)`` of the first row after the ``n`` smallest of a group.
+
+    ``rows`` have an even hash ``_draw``; ``wanted`` has ``group, place, n, n_rows``, few rows for each group. As in
+    ``sample_by_draw``, only rows close to where the cut must lie are sorted. No cut is returned where all rows come before it.
+    """
+    slack = 4 / F.sqrt("n_rows") + 4 / F.col("n_rows")
+    near = broadcast_if_small(wanted.withColumn("_low", F.col("n") / F.col("n_rows") - slack).withColumn(
+        "_high", F.col("n") / F.col("n_rows") + slack))
+    met = rows.select(group, key, "_draw").join(near, group)
+    before = met.groupBy(group, "place").agg(F.count_if(_share("_draw") < F.col("_low")).alias("_before"))
+    order = Window.partitionBy(group, "place").orderBy("_draw", key)
+    close = met.where(_share("_draw").between(F.col("_low"), F.col("_high"))).withColumn("_r", F.row_number().over(order))
+    return close.join(before, [group, "place"]).where(F.col("_before") + F.col("_r") == F.col("n") + 1).select(
+        group, "place", F.struct("_draw", key).alias("cut"))

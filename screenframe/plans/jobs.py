@@ -24,13 +24,17 @@ from screenframe.functions.histogram import histogram
 from screenframe.operators import splits as sp
 from screenframe.plans.end_to_end import SplitParams, process_screen
 from screenframe.plans.phases import PhaseParams
-from screenframe.sources.cache import cached_ingest
+from screenframe.sources.cache import cached_ingest, file_fingerprint
 from screenframe.sources.dense_rows import ingest_dense_rows
 from screenframe.sources.sinks import write_manifest, write_split_matrices
+from screenframe.sources.store import TableStore
 from screenframe.sources.tables import table_path
 from screenframe.streaming.screen_stream import latest, run_stream
 
 
+SCREEN_TABLES = ["screen_cells", "gene_panel", "cycle_markers"]
+
+
 # --- shared builders ------------------------------------------------------------------
 
 def load_panel(spark: SparkSession, data_dir: str) -> GenePanel:
@@ -42,7 +46,20 @@ def load_ingest(spark: SparkSession, data_dir: str) -> Ingested:
 
 
 def load_triage(spark: SparkSession, data_dir: str, params: TriageParams = TriageParams()) -> ScreenTriage:
-    return ScreenTriage(load_ingest(spark, data_dir), read_table(spark, data_dir, "cycle_markers"), params)
+    """Phases 1 to 3 over a folder, from the store that all jobs with the same input files and parameters share."""
+    return ScreenTriage(lambda: load_ingest(spark, data_dir), load_panel(spark, data_dir),
+                        read_table(spark, data_dir, "cycle_markers"),
+                        triage_store(spark, data_dir, params), params)
+
+
+def triage_store(spark: SparkSession, data_dir: str, params: TriageParams) -> TableStore:
+    return shared_store(spark, "triage", data_dir, SCREEN_TABLES, params)
+
+
+def shared_store(spark: SparkSession, name: str, data_dir: str, tables: list[str], *params) -> TableStore:
+    """The store below the work root for these input files, as they are now, and parameters."""
+    inputs = [table_path(data_dir, table) for table in tables]
+    return TableStore(spark, f"{work_root(spark)}/{name}/{file_fingerprint(spark, inputs, {'params': repr(params), 'version': 1})}")
 
 
 def _labels_of(cells: DataFrame) -> DataFrame:
@@ -74,15 +91,14 @@ def flag_mito_genes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qc_cell_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ing = load_ingest(spark, data_dir)
-    return qc.with_qc_metrics(ing.cells, ing.panel).select(
+    return load_triage(spark, data_dir).cells_qc.select(
         "cell_id", "n_genes", "total_counts", "mt_counts", "pct_counts_mt"
     )
 
 
 def qc_gene_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ing = load_ingest(spark, data_dir)
-    return gn.gene_metrics(ing.cells, ing.panel.genes).select("gene_id", "n_cells", "total", "mean", "pct_dropout")
+    t = load_triage(spark, data_dir)
+    return gn.gene_metrics(t.cells_qc, t.panel.genes).select("gene_id", "n_cells", "total", "mean", "pct_dropout")
 
 
 def filter_cells_qc_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,16 +275,10 @@ def multi_seed_split_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zero_shot_splits(spark, data_dir, sp.DEFAULT_SEEDS, "multi_seed_split_run")
 
 
-def cell_wise_membership(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    t = load_triage(spark, data_dir)
-    return t.clean_cells, sp.cell_wise_membership(t.clean_cells, seed)
-
-
 def cell_wise_split_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label's cells split into exact train / val / test shares; writes the splits."""
-    cells, members = cell_wise_membership(spark, data_dir)
-    split_cells = cells.join(members.select("seed", "split", "cell_id"), "cell_id")
-    write_split_matrices(split_cells, new_output_dir(spark, "cell_wise_split_run"))
+    members = sp.split_cell_wise(load_triage(spark, data_dir).clean_cells, 42)
+    write_split_matrices(members, new_output_dir(spark, "cell_wise_split_run"))
     return members.select(F.col("seed").cast("int"), "split", F.col("cell_id").cast("long"))
 
 
@@ -283,8 +293,7 @@ def sample_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_split_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, members = cell_wise_membership(spark, data_dir)
-    return sp.split_summary(members)
+    return sp.split_summary(sp.split_cell_wise(load_triage(spark, data_dir).clean_cells, 42))
 
 
 def report_shift_hist_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,13 +352,17 @@ def full_screen(spark: SparkSession, data_dir: str, out_dir: str, params: PhaseP
                 triage: TriageParams = TriageParams(), splits: SplitParams = SplitParams(),
                 table: str = "screen_cells") -> dict[str, str]:
     """``process_screen`` over the sparse ``screen_cells`` or the ``dense_cells`` of a folder."""
+    shared = triage_store(spark, data_dir, triage) if table == "screen_cells" else None
     return process_screen(read_table(spark, data_dir, table), load_panel(spark, data_dir),
-                          read_table(spark, data_dir, "cycle_markers"), out_dir, params, triage, splits)
+                          read_table(spark, data_dir, "cycle_markers"), out_dir, params, triage, splits, shared)
 
 
 def full_screen_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end run with default switches; returns the saved final rows."""
-    paths = full_screen(spark, data_dir, new_output_dir(spark, "full_screen_run"))
+    """End-to-end run with default switches; returns the saved final rows.
+
+    The run has a folder of its own for these input files. A call after a stop goes on from the last complete table.
+    """
+    paths = full_screen(spark, data_dir, shared_store(spark, "full_screen_run", data_dir, SCREEN_TABLES).folder)
     frames = [spark.read.parquet(p) for p in paths.values()]
     if not frames:
         return spark.createDataFrame([], "split string, perturbation string, metacell int, gene_id int, "

@@ -4,20 +4,20 @@
 ``(split, cell_id)``; zero-shot controls sit in two splits), the kept genes and the
 matched cell-cycle markers, and exposes each phase's table as a lazily built property.
 Fits use train cells only where the method says so (variable genes, rescue, centroids);
-every other statistic is taken per split.
+every other statistic is taken per split. What is costly to make is kept in a table store, so a run that was
+stopped goes on from there.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
-from screenframe.functions.lookup import constant_array, mask_array
+from screenframe.functions.lookup import mask_array
 from screenframe.operators import batch as bt
 from screenframe.operators import confounders as cf
 from screenframe.operators import embedding as emb
@@ -26,7 +26,9 @@ from screenframe.operators import metacells as mc
 from screenframe.operators import normalize as nz
 from screenframe.operators.harmony import harmony
 from screenframe.operators.matrix import keep_genes, to_long
-from screenframe.session import cut_lineage
+from screenframe.operators.values import DenseValues, FittedValues, Values
+from screenframe.session import new_output_dir
+from screenframe.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ class PhaseParams:
 
 class SplitPhases:
     def __init__(self, split_cells: DataFrame, kept_genes: DataFrame, markers: DataFrame, n_genes: int,
-                 params: PhaseParams = PhaseParams()):
+                 params: PhaseParams = PhaseParams(), store: TableStore | None = None):
+        self.store = store or TableStore(split_cells.sparkSession, new_output_dir(split_cells.sparkSession, "phases"))
         self.cells = split_cells
         self.kept_genes = kept_genes
         self.markers = markers
@@ -65,14 +68,17 @@ class SplitPhases:
     @cached_property
     def hvg(self) -> DataFrame:
         """Variable-gene statistics of the train cells (raw counts for Seurat v3)."""
+        return self.store.table("variable_genes", self._variable_genes)
+
+    def _variable_genes(self) -> DataFrame:
         genes = self.kept_genes.select("gene_id")
         if self.p.hvg_method == "seurat_v3":
-            return cut_lineage(ft.hvg_seurat_v3(self.train, genes, self.p.n_top_genes))
+            return ft.hvg_seurat_v3(self.train, genes, self.p.n_top_genes)
         train_norm = self.normalized_all_genes.filter(F.col("split") == "train")
         if self.p.hvg_method == "seurat":
-            return cut_lineage(ft.hvg_dispersion_seurat(train_norm, genes, self.p.n_top_genes))
+            return ft.hvg_dispersion_seurat(train_norm, genes, self.p.n_top_genes)
         if self.p.hvg_method == "cell_ranger":
-            return cut_lineage(ft.hvg_dispersion_cell_ranger(train_norm, genes, self.p.n_top_genes))
+            return ft.hvg_dispersion_cell_ranger(train_norm, genes, self.p.n_top_genes)
         raise ValueError(f"unknown variable-gene method {self.p.hvg_method!r}")
 
     @cached_property
@@ -89,15 +95,15 @@ class SplitPhases:
     @cached_property
     def rescue(self) -> DataFrame:
         if not self.p.hvg_enabled:
-            return cut_lineage(self.kept_genes.select(
+            return self.kept_genes.select(
                 F.col("gene_id").cast("int"), F.lit(True).alias("in_hvg"), F.lit(False).alias("is_target"),
                 F.lit(False).alias("rescued"),
-            ))
-        return cut_lineage(ft.rescue_train_targets(self.hvg, self.train_targets))
+            )
+        return self.store.table("core_genes", lambda: ft.rescue_train_targets(self.hvg, self.train_targets))
 
     @cached_property
     def ghosts(self) -> DataFrame:
-        return cut_lineage(ft.ghost_genes(self.rescue, self.markers, self.kept_genes))
+        return self.store.table("ghost_genes", lambda: ft.ghost_genes(self.rescue, self.markers, self.kept_genes))
 
     @cached_property
     def features(self) -> ft.FeatureSet:
@@ -106,7 +112,7 @@ class SplitPhases:
     @cached_property
     def featured(self) -> DataFrame:
         """Every split restricted to core and ghost genes (raw counts)."""
-        return keep_genes(self.cells, self.features.ids, self.n_genes).persist(StorageLevel.MEMORY_AND_DISK)
+        return keep_genes(self.cells, self.features.ids, self.n_genes)
 
     def featured_long(self) -> DataFrame:
         core = F.get(mask_array(self.features.core_ids, self.n_genes), F.col("gene_id"))
@@ -119,8 +125,8 @@ class SplitPhases:
 
     @cached_property
     def normalized(self) -> DataFrame:
-        out = nz.log1p_values(self.scaled_totals) if self.p.log1p else self.scaled_totals
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.store.table("normalized", lambda: (
+            nz.log1p_values(self.scaled_totals) if self.p.log1p else self.scaled_totals))
 
     # phase 7 ---------------------------------------------------------------
     @cached_property
@@ -132,81 +138,79 @@ class SplitPhases:
     @cached_property
     def scored(self) -> DataFrame:
         s_ids, g_ids = self.marker_sets
-        return cut_lineage(cf.score_cell_cycle(self.normalized, self.features.ids, s_ids, g_ids, seed=0))
+        return self.store.table("scored", lambda: cf.score_cell_cycle(
+            self.normalized, self.features.ids, s_ids, g_ids, seed=0))
 
     @cached_property
-    def regressed(self) -> DataFrame:
-        """Dense residuals; values stay as they are with regression off and in splits without a known phase."""
-        cells, ids, known = self.scored, self.features.ids, []
+    def regressed(self) -> FittedValues:
+        """Residuals; values stay as they are with regression off and in splits without a known phase."""
+        known = []
         if self.p.regress_cell_cycle:
-            known = [r[0] for r in cells.filter(F.col("phase") != "unknown").select("split").distinct().collect()]
-        rest = cf.dense_rows(cells.filter(~F.col("split").isin(known)), ids)
-        if not known:
-            return cut_lineage(rest)
-        return cut_lineage(cf.regress_covariates(cells.filter(F.col("split").isin(known)), ids).unionByName(rest))
-
-    @cached_property
-    def scaled(self) -> DataFrame:
-        return cut_lineage(cf.scale_clip(self.regressed))
+            known = [r[0] for r in self.scored.filter(F.col("phase") != "unknown").select("split").distinct().collect()]
+        return cf.regress_covariates(self.scored, self.features.ids, splits=known)
 
     @cached_property
-    def axes(self) -> DataFrame:
-        return emb.pca_axes(self.scaled, self.p.n_components)
-
-    @cached_property
-    def embedded(self) -> DataFrame:
-        return cut_lineage(emb.pca_embed(self.scaled, self.axes).join(
-            self.scaled.select("split", "cell_id", "perturbation", "batch"), ["split", "cell_id"]
-        ))
+    def scaled(self) -> FittedValues:
+        return cf.scale_clip(self.regressed)
 
     @cached_property
     def route(self) -> DataFrame:
-        return bt.batch_route(self.scaled, self.p.batch_enabled, self.p.batch_method)
-
-    def _splits(self, df: DataFrame, action: str) -> DataFrame:
-        """Rows of the splits that take this way through batch correction."""
-        return df.filter(F.col("split").isin([r["split"] for r in self.route.collect() if r["action"] == action]))
+        return bt.batch_route(self.cells, self.p.batch_enabled, self.p.batch_method)
 
     @cached_property
-    def corrected_values(self) -> DataFrame:
-        """Dense values after batch correction.
+    def corrected_values(self) -> list[Values]:
+        """Values after batch correction, each part covering the splits that take one way.
 
         Only splits that go to Harmony are scaled and clipped; ComBat corrects the values themselves, and
         splits without correction keep them.
         """
-        return cut_lineage(self._splits(self.scaled, "harmony").unionByName(
-            bt.combat(self._splits(self.regressed, "combat"))).unionByName(self._splits(self.regressed, "pass")))
+        splits: dict[str, list[str]] = {}
+        for row in self.route.collect():
+            splits.setdefault(row["action"], []).append(row["split"])
+        parts: list[Values] = []
+        if "harmony" in splits:
+            parts.append(self.scaled.of_splits(splits["harmony"]))
+        if "pass" in splits:
+            parts.append(self.regressed.of_splits(splits["pass"]))
+        if "combat" in splits:
+            values = self.regressed.of_splits(splits["combat"])
+            parts.append(DenseValues(self.store.table("combat", lambda: bt.combat(values.dense())), values.gene_ids))
+        return parts
 
     @cached_property
     def corrected_embedding(self) -> DataFrame:
         """Cell embedding after batch correction: Harmony's own, else that of the corrected values."""
-        by_harmony = self._splits(self.embedded, "harmony")
-        values = self.corrected_values.join(by_harmony.select("split").distinct(), "split", "left_anti")
-        rest = emb.pca_embed(values, emb.pca_axes(values, self.p.n_components)).join(
-            values.select("split", "cell_id", "perturbation", "batch"), ["split", "cell_id"])
-        if by_harmony.isEmpty():
-            return cut_lineage(rest)
-        return cut_lineage(harmony(by_harmony).unionByName(rest))
-
-    @cached_property
-    def final_values(self) -> DataFrame:
-        """Values after phase 7 with ghost genes pruned, as dense cell rows over core genes."""
-        core = set(self.features.core_ids)
-        places = [i for i, g in enumerate(self.features.ids) if g in core]
-        return self.corrected_values.withColumn(
-            "dense", F.transform(constant_array(places, "int"), lambda i: F.col("dense")[i]))
+        by_harmony = [r["split"] for r in self.route.collect() if r["action"] == "harmony"]
+
+        def build() -> DataFrame:
+            parts = [emb.pca_embed(values, emb.pca_axes(values, self.p.n_components), ("perturbation", "batch"))
+                     for values in self.corrected_values]
+            return reduce(DataFrame.unionByName, parts)
+
+        embedded = self.store.table("embedding", build)
+        if not by_harmony:
+            return embedded
+        return self.store.table("corrected_embedding", lambda: harmony(
+            embedded.where(F.col("split").isin(by_harmony))).unionByName(embedded.where(~F.col("split").isin(by_harmony))))
+
+    @cached_property
+    def final_long(self) -> DataFrame:
+        """``split, cell_id, gene_id, value`` after phase 7, without ghost genes."""
+        core = F.get(mask_array(self.features.core_ids, self.n_genes), F.col("gene_id"))
+        return reduce(DataFrame.unionByName, [
+            cf.dense_to_long(values.dense(), values.gene_ids, "split", "cell_id").where(core)
+            for values in self.corrected_values])
 
     # phase 8 ---------------------------------------------------------------
     @cached_property
     def metacell_assignment(self) -> DataFrame:
-        return cut_lineage(mc.assign_kmeans(
+        return self.store.table("metacell_assignment", lambda: mc.assign_kmeans(
             self.corrected_embedding.select("split", "perturbation", "cell_id", "embedding"),
             self.p.cells_per_metacell, self.p.seed,
         ))
 
     @cached_property
     def metacells(self) -> DataFrame:
-        values = self.final_values
-        core = sorted(self.features.core_ids)
-        cells = cf.dense_to_counts(values.select("split", "cell_id", "perturbation", "dense"), core)
-        return cut_lineage(mc.aggregate(cells, self.metacell_assignment))
+        return self.store.table("metacells", lambda: reduce(DataFrame.unionByName, [
+            mc.aggregate_values(values, self.metacell_assignment, self.features.core_ids)
+            for values in self.corrected_values]))

@@ -71,7 +71,7 @@ def report_gene_mean_hist_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_triage(spark, data_dir)
     counts = [
-        (0, "ingest", t.ing.cells.count()),
+        (0, "ingest", t.cells_qc.count()),
         (1, "cell_qc", t.qc_kept.count()),
         (2, "escapers", t.cells_p2.count()),
         (3, "gene_filter", t.clean_cells.count()),

@@ -1,16 +1,17 @@
 """Phases 1 to 3: raw rows to the clean count matrix of good cells and kept genes.
 
-Every phase decision is a row-local predicate on the cell row plus a small broadcast
-table (labels) or a gene-indexed constant (genes), so the matrix is scanned, never
-shuffled; only per-gene and per-label aggregates cross the network.
+Every phase decision is a row-local predicate on the cell row plus a small table (labels) or a
+gene-indexed constant (genes), so the matrix is scanned, never shuffled; only per-gene and per-label
+aggregates cross the network. The accepted cells are stored once; what each phase decides is stored as a small
+table beside them, and the matrix of any phase is read from the one copy through these decisions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,9 @@ from screenframe import CONTROL_LABEL
 from screenframe.operators import escapers as esc
 from screenframe.operators import genes as gn
 from screenframe.operators import qc
-from screenframe.operators.matrix import keep_genes, to_long
-from screenframe.session import cut_lineage
+from screenframe.operators.matrix import GenePanel, keep_genes, to_long
 from screenframe.sources.screen_rows import Ingested
+from screenframe.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,29 @@ class TriageParams:
 
 
 class ScreenTriage:
-    """Lazily evaluated phases 1–3 over one ingest; each property is one table."""
+    """Phases 1–3 over one ingest; each property is one table.
 
-    def __init__(self, ingested: Ingested, markers: DataFrame, params: TriageParams = TriageParams()):
-        self.ing = ingested
+    ``ingest`` is called only if ``store`` does not hold the accepted cells yet, so any number of jobs and restarted runs
+    over the same store share phases 0 to 3.
+    """
+
+    def __init__(self, ingest: Callable[[], Ingested], panel: GenePanel, markers: DataFrame, store: TableStore,
+                 params: TriageParams = TriageParams()):
+        self.ingest = ingest
+        self.panel = panel
         self.markers_raw = markers
+        self.store = store
         self.p = params
-        self.panel = ingested.panel
 
     # phase 1 ---------------------------------------------------------------
     @cached_property
     def cells_qc(self) -> DataFrame:
-        """All accepted cells with their QC metrics (persisted: reused by several steps)."""
-        return qc.with_qc_metrics(self.ing.cells, self.panel, self.p.qc.mt_mode).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        """All accepted cells with their counts and QC metrics: the stored copy of the matrix."""
+        if not self.store.has("cells"):
+            cells = self.ingest().cells
+            self.store.table("cells", lambda: qc.with_qc_metrics(cells, self.panel, self.p.qc.mt_mode))
+            cells.unpersist()
+        return self.store.table("cells", lambda: self.ingest().cells)
 
     @cached_property
     def qc_kept(self) -> DataFrame:
@@ -68,33 +77,36 @@ class ScreenTriage:
 
     @cached_property
     def cells_p1(self) -> DataFrame:
-        return keep_genes(self.qc_kept, self.remaining_gene_ids, self.panel.size).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return keep_genes(self.qc_kept, self.remaining_gene_ids, self.panel.size)
 
     # phase 2 ---------------------------------------------------------------
     @cached_property
     def targets_p1(self) -> DataFrame:
-        return cut_lineage(esc.perturbation_targets(self.cells_p1, self.genes_p1, self.p.control))
+        return self.store.table("targets_p1", lambda: esc.perturbation_targets(self.qc_kept, self.genes_p1, self.p.control))
 
     @cached_property
     def thresholds(self) -> DataFrame:
-        return esc.control_percentile(
+        return self.store.table("thresholds", lambda: esc.control_percentile(
             self.cells_p1, self.targets_p1, self.genes_p1, self.panel.size,
             self.p.escaper_percentile, self.p.control,
-        )
+        ))
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        def build() -> DataFrame:
+            if self.qc_kept.filter(F.col("perturbation") == self.p.control).isEmpty():
+                raise esc.NoControlCells(f"no cell is labelled {self.p.control!r}; the escaper test needs controls")
+            return esc.escaper_rules(self.targets_p1, self.thresholds)
+
+        return self.store.table("escaper_rules", build)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        n_ctrl = self.cells_p1.filter(F.col("perturbation") == self.p.control).limit(1).count()
-        if n_ctrl == 0:
-            raise esc.NoControlCells(f"no cell is labelled {self.p.control!r}; the escaper test needs controls")
-        rules = esc.escaper_rules(self.targets_p1, self.thresholds)
-        return esc.flag_escapers(self.cells_p1, rules)
+        return esc.flag_escapers(self.cells_p1, self.rules)
 
     @cached_property
     def escaper_stats(self) -> DataFrame:
-        return cut_lineage(esc.escaper_stats(self.flagged, self.p.control))
+        return self.store.table("escaper_stats", lambda: esc.escaper_stats(self.flagged, self.p.control))
 
     @cached_property
     def escaper_kept(self) -> DataFrame:
@@ -106,14 +118,14 @@ class ScreenTriage:
 
     @cached_property
     def cells_p2(self) -> DataFrame:
-        return esc.filter_small_groups(self.escaper_kept, self.p.min_group_cells, self.p.control).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        labels = self.store.table("kept_labels", lambda: esc.kept_labels(
+            self.escaper_kept, self.p.min_group_cells, self.p.control))
+        return self.escaper_kept.join(labels, "perturbation", "left_semi")
 
     # phase 3 ---------------------------------------------------------------
     @cached_property
     def targets_p2(self) -> DataFrame:
-        return cut_lineage(esc.perturbation_targets(self.cells_p2, self.genes_p1, self.p.control))
+        return self.store.table("targets_p2", lambda: esc.perturbation_targets(self.cells_p2, self.genes_p1, self.p.control))
 
     @cached_property
     def markers(self) -> DataFrame:
@@ -121,7 +133,8 @@ class ScreenTriage:
 
     @cached_property
     def gene_triage(self) -> gn.GeneTriage:
-        return gn.triage_genes(self.cells_p2, self.genes_p1, self.targets_p2, self.markers, self.p.genes)
+        return gn.GeneTriage.of(self.store.table("gene_status", lambda: gn.gene_status(
+            self.cells_p2, self.genes_p1, self.targets_p2, self.markers, self.p.genes)))
 
     @cached_property
     def kept_genes(self) -> DataFrame:
@@ -133,9 +146,7 @@ class ScreenTriage:
     @cached_property
     def clean_cells(self) -> DataFrame:
         """Cells after phase 2 restricted to kept genes: the clean matrix in cell-row form."""
-        return keep_genes(self.cells_p2, self.gene_triage.kept_ids, self.panel.size).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return keep_genes(self.cells_p2, self.gene_triage.kept_ids, self.panel.size)
 
     def clean_long(self) -> DataFrame:
         return to_long(self.clean_cells, "cell_id")

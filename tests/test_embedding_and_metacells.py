@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from screenframe.operators import batch, blocks, confounders, embedding, metacells
 from screenframe.operators.harmony import harmony
+from screenframe.operators.values import DenseValues, FittedValues
 
 COUNTS = "array<struct<gene_id:int,value:double>>"
 
@@ -22,7 +23,8 @@ def test_coordinates_match_singular_vectors(spark):
     x = {"train": rng.normal(size=(40, 6)) * np.arange(1, 7), "val": rng.normal(size=(3, 6)) + 2}
     cells = spark.createDataFrame([(s, i, row.tolist()) for s, m in x.items() for i, row in enumerate(m)],
                                   "split string, cell_id long, dense array<double>").repartition(5)
-    got = embedding.pca_embed(cells, embedding.pca_axes(cells, 4)).collect()
+    values = DenseValues(cells, list(range(6)))
+    got = embedding.pca_embed(values, embedding.pca_axes(values, 4)).collect()
     for split, m in x.items():
         v = np.linalg.svd(m, full_matrices=False)[2][:4].T
         v = v * np.sign(v[np.abs(v).argmax(axis=0), np.arange(v.shape[1])])
@@ -71,7 +73,7 @@ def test_residuals_match_least_squares(spark):
     x[:, 2] = 4.0  # a constant gene keeps its values
     rows = [("train", i, [(g, float(v)) for g, v in zip(ids, row) if v] + [(7, 1.0)], *map(float, z[i])) for i, row in enumerate(x)]
     cells = spark.createDataFrame(rows, f"split string, cell_id long, counts {COUNTS}, S_score double, G2M_score double")
-    got = np.array([r.dense for r in confounders.regress_covariates(cells, ids).orderBy("cell_id").collect()])
+    got = np.array([r.dense for r in confounders.regress_covariates(cells, ids).dense().orderBy("cell_id").collect()])
     design = np.column_stack([np.ones(n), z])
     want = x - design @ np.linalg.lstsq(design, x, rcond=None)[0]
     want[:, 2] = 4.0
@@ -80,8 +82,10 @@ def test_residuals_match_least_squares(spark):
 
 def test_scaling_divides_by_deviation_and_caps(spark):
     x = np.array([[0.0, 5.0, -30.0], [0.0, 5.0, 1.0], [200.0, 5.0, 2.0]] + [[0.0, 5.0, 0.0]] * 200)
-    cells = spark.createDataFrame([("train", i, r.tolist()) for i, r in enumerate(x)], "split string, cell_id long, dense array<double>")
-    got = np.array([r.dense for r in confounders.scale_clip(cells).orderBy("cell_id").collect()])
+    rows = [("train", i, list(enumerate(r.tolist())), 0.0, 0.0) for i, r in enumerate(x)]
+    cells = spark.createDataFrame(rows, f"split string, cell_id long, counts {COUNTS}, S_score double, G2M_score double")
+    scaled = confounders.scale_clip(FittedValues(cells, [0, 1, 2])).dense()
+    got = np.array([r.dense for r in scaled.orderBy("cell_id").collect()])
     sd = x.std(axis=0)
     np.testing.assert_allclose(got, np.minimum(x / np.where(sd > 0, sd, 1), 10.0), atol=1e-9)
     assert got.max() == 10.0 and got.min() < -10.0

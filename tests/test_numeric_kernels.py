@@ -5,7 +5,7 @@ import pandas as pd
 
 from screenframe.operators.batch import _eb_fit
 from screenframe.operators.features import _loess_block
-from screenframe.operators.metacells import _kmeans
+from screenframe.operators.metacells import kmeans
 
 
 def _brute_loess(x, y, span):
@@ -33,11 +33,11 @@ def test_loess_block_matches_brute_force():
     assert np.allclose(got, _brute_loess(x, y, 0.3), atol=1e-8)
 
 
-def test_kmeans_recovers_separated_clusters():
+def testkmeans_recovers_separated_clusters():
     rng = np.random.default_rng(2)
     centers = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0]])
     x = np.vstack([c + rng.normal(0, 0.3, (30, 2)) for c in centers])
-    labels = _kmeans(x, 3, seed=42)
+    labels = kmeans(x, 3, seed=42)
     for block in range(3):
         assert len(set(labels[block * 30:(block + 1) * 30])) == 1
     assert len(set(labels)) == 3

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenframe.operators import profiling as pf
-from screenframe.operators.confounders import dense_rows
+from screenframe.operators.confounders import regress_covariates
 from screenframe.sources.screen_rows import resolve_repeats
 from screenframe.sources.sinks import write_manifest
 
@@ -15,7 +15,7 @@ def test_values_without_regression_stay(spark):
     cells = spark.createDataFrame(
         [("train", i, [(3, float(i))], None, None) for i in (1, 2, 3, 4)],
         f"split string, cell_id long, counts {COUNTS}, S_score double, G2M_score double")
-    got = {r.cell_id: list(r.dense) for r in dense_rows(cells, [3, 7]).collect()}
+    got = {r.cell_id: list(r.dense) for r in regress_covariates(cells, [3, 7], splits=[]).dense().collect()}
     assert got == {i: [float(i), 0.0] for i in (1, 2, 3, 4)}
 
 
