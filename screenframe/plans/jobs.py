@@ -6,8 +6,6 @@ root (``spark.checkpoint.dir``) and return what was computed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -338,9 +336,10 @@ def ingest_cached_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_rows_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen rows read as a stream of files; returns the latest accepted counts."""
-    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    out = f"{work_root(spark)}/screen_rows_stream_ingest/{source}"  # a later call goes on from here
-    run_stream(spark, data_dir.rstrip("/"), "screen_cells.parquet", load_panel(spark, data_dir), out)
+    source = table_path(data_dir, "screen_cells")
+    rules = file_fingerprint(spark, [table_path(data_dir, "gene_panel")], {"source": source, "version": 2})
+    state = f"{work_root(spark)}/screen_rows_stream_ingest/{rules}"  # a later call goes on from here
+    out = run_stream(spark, source, load_panel(spark, data_dir), state)
     return _typed_long(latest(spark, out, "counts_log"))
 
 

@@ -23,16 +23,22 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def file_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
-    """Digest of every file below ``paths`` (name, length, modification time) and ``params``."""
+def listed_files(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of every data file below ``paths``, sorted."""
     entries = []
     for path in paths:
         p, fs = _fs(spark, path)
         it = fs.listFiles(p, True)
         while it.hasNext():
             st = it.next()
-            entries.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    blob = json.dumps({"files": sorted(entries), "params": params}, sort_keys=True)
+            if not st.getPath().getName().startswith(("_", ".")):
+                entries.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(entries)
+
+
+def file_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
+    """Digest of every data file below ``paths`` and of ``params``."""
+    blob = json.dumps({"files": listed_files(spark, paths), "params": params}, sort_keys=True)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
