@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
 from screenframe.functions.lookup import mask_array
-from screenframe.operators.matrix import counts_value_of, keep_genes, to_long
+from screenframe.operators.matrix import counts_value_of, gene_sums, keep_genes, to_long
 from screenframe.session import cut_lineage
 
 
@@ -141,3 +141,22 @@ def kept_labels(cells: DataFrame, min_cells: int = 50, control: str = CONTROL_LA
     return label_table(cells).filter(
         (F.col("n_cells") >= min_cells) | (F.col("perturbation") == control)
     ).select("perturbation")
+
+
+def guide_knockdown(flagged: DataFrame, control: str = CONTROL_LABEL) -> DataFrame:
+    """Per label that names a gene and guide: its cells, the gene's mean count against that of the controls, and escapers.
+
+    ``flagged`` comes from ``flag_escapers`` and has ``guide_id``. Cells with no guide or, joined by ``;``, several are left out,
+    as no single guide explains them; all controls count. The knock-down is null where no control has the gene.
+    """
+    single = flagged.where(F.col("target_id").isNotNull() & F.col("guide_id").isNotNull() & ~F.contains("guide_id", F.lit(";")))
+    guides = single.groupBy("perturbation", "guide_id", "target_id").agg(
+        F.count("*").alias("n_cells"), F.avg("target_value").alias("mean_count"), F.count_if("is_escaper").alias("n_escaped"))
+    controls = flagged.where(F.col("perturbation") == control)
+    n_controls = max(1, controls.count())
+    means = gene_sums(controls).select(F.col("gene_id").alias("target_id"), (F.col("total") / n_controls).alias("control_mean"))
+    # One row for each gene of the panel.
+    compared = guides.join(F.broadcast(means), "target_id", "left").na.fill(0.0, ["control_mean"])
+    left = F.try_divide("mean_count", "control_mean")
+    return compared.select("perturbation", "guide_id", "n_cells", "mean_count", "control_mean",
+                           (100 * (1 - left)).alias("knockdown_pct"), "n_escaped")

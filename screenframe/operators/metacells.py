@@ -221,6 +221,36 @@ def perturbed_centroid(meta: DataFrame, control: str = CONTROL_LABEL, split: str
     ).select(F.col("gene_id").cast("int"), "value")
 
 
+def shared_shift(meta: DataFrame, control: str = CONTROL_LABEL) -> DataFrame:
+    """Per split and label, how far it lies from the train centroids and how much of its shift all labels share.
+
+    ``shift`` and ``residual`` are the distances of the label's mean metacell from the control and the perturbed centroid;
+    ``cosine`` compares its shift from the control with that of the average perturbation. Null without a direction.
+    """
+    own = meta.where(F.col("perturbation") != control)
+    sizes = own.groupBy("split", "perturbation").agg(F.count_distinct("metacell").alias("_m"))
+    means = own.groupBy("split", "perturbation", "gene_id").agg(F.sum("mean").alias("_s")).join(
+        broadcast_if_small(sizes), ["split", "perturbation"]).withColumn("_l", F.col("_s") / F.col("_m"))
+    centers = cut_lineage(control_centroid(meta, control).withColumnRenamed("value", "_c").join(
+        perturbed_centroid(meta, control).withColumnRenamed("value", "_o"), "gene_id", "full").na.fill(0.0))
+    c, o, label = F.col("_c"), F.col("_o"), F.col("_l")
+    all_c, all_o, all_co, n_c, n_o = centers.agg(
+        F.sum(c * c), F.sum(o * o), F.sum((o - c) * (o - c)), F.count_if(c != 0), F.count_if(o != 0)).first()
+    if not n_c or not n_o:
+        return sizes.select("split", "perturbation", *[F.lit(None).cast("double").alias(x) for x in ("shift", "residual", "cosine")]).limit(0)
+    # A gene that a label lacks adds what the centroids alone give; stored genes then change these sums.
+    c_co = centers.agg(F.sum(-c * (o - c))).first()[0]
+    met = means.join(F.broadcast(centers), "gene_id", "left").na.fill(0.0, ["_c", "_o"])
+    found = met.groupBy("split", "perturbation").agg(
+        (F.lit(all_c) + F.sum((label - c) * (label - c) - c * c)).alias("_shift"),
+        (F.lit(all_o) + F.sum((label - o) * (label - o) - o * o)).alias("_residual"),
+        (F.lit(c_co) + F.sum(label * (o - c))).alias("_dot"))
+    shift = F.sqrt(F.greatest(F.lit(0.0), "_shift"))
+    return found.select("split", "perturbation", shift.alias("shift"),
+                        F.sqrt(F.greatest(F.lit(0.0), "_residual")).alias("residual"),
+                        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("_dot", shift * F.lit(all_co ** 0.5)))).alias("cosine"))
+
+
 # --- restartable aggregation ------------------------------------------------------------
 
 def commit_bucket(cells: DataFrame, assignment: DataFrame, store: str, bucket: int, n_buckets: int) -> None:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
+from screenframe.operators import differential
 from screenframe.operators import escapers as esc
 from screenframe.operators import genes as gn
 from screenframe.operators import qc
+from screenframe.operators.lanes import lane_quality
 from screenframe.operators.matrix import GenePanel
 from screenframe.plans.triage import ScreenTriage, TriageParams
-from screenframe.session import new_output_dir, work_root
+from screenframe.session import cut_lineage, new_output_dir, work_root
 from screenframe.sources.screen_rows import Ingested, ingest_screen_rows, write_ingest
 from screenframe.sources.tables import read_table
 from screenframe.functions.histogram import histogram
@@ -306,6 +308,37 @@ def report_shift_hist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.unionByName(edge_rows)
 
 
+# --- analyses of the clean matrix ------------------------------------------------------------
+
+def differential_expression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every perturbation and kept gene tested against the control cells; stored for the jobs that build on it."""
+    t = load_triage(spark, data_dir)
+    return t.store.table("differential_expression", lambda: differential.differential_expression(
+        t.clean_cells, t.kept_genes, t.p.control))
+
+
+def deg_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differentially expressed genes of each perturbation and its quartile bin, to stratify splits by."""
+    counts = cut_lineage(differential.deg_counts(differential_expression_job(spark, data_dir)))
+    return counts.join(sp.quantile_bins(counts), "perturbation").select(
+        "perturbation", F.col("score").alias("n_deg"), "bin")
+
+
+def guide_knockdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each guide silences its gene, to find guides that do not work."""
+    t = load_triage(spark, data_dir)
+    return esc.guide_knockdown(t.flagged, t.p.control)
+
+
+def lane_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequencing effort and loaded cells of each lane against the good cells of both exports."""
+    t = load_triage(spark, data_dir)
+    dense = ingest_dense_rows(read_table(spark, data_dir, "dense_cells"), t.panel)
+    cells = [df.select("batch", "total_counts", qc.passes_qc(t.p.qc).alias("good"))
+             for df in (t.cells_qc, qc.with_qc_metrics(dense.cells, t.panel, t.p.qc.mt_mode))]
+    return lane_quality(cells[0].unionByName(cells[1]), read_table(spark, data_dir, "lane_runs"))
+
+
 # --- other sources ----------------------------------------------------------------------
 
 
