@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from screenframe.operators.confounders import regress_covariates, scale_clip
 from screenframe.operators.embedding import pca_axes, pca_embed
 from screenframe.operators.normalize import log1p_values, normalize_total, split_median_totals
+from screenframe.session import cut_lineage
 
 
 def train_fitted_embedding(cells: DataFrame, gene_ids: list[int], n_components: int = 50, train: str = "train") -> DataFrame:
@@ -24,7 +25,7 @@ def train_fitted_embedding(cells: DataFrame, gene_ids: list[int], n_components:
     target = split_median_totals(cells.where(F.col("split") == train)).first()
     if target is None:
         return cells.limit(0).select("split", "cell_id", F.array().cast("array<double>").alias("embedding"))
-    normalized = log1p_values(normalize_total(cells, target["target"]))
+    normalized = cut_lineage(log1p_values(normalize_total(cells, target["target"])))  # read in every pass
     fitted = scale_clip(regress_covariates(normalized.where(F.col("split") == train), gene_ids))
     axes = pca_axes(fitted, n_components)[train]
     splits = [r[0] for r in cells.select("split").distinct().collect()]
