@@ -59,7 +59,7 @@ def test_regression_residuals_are_orthogonal(spark):
     df = spark.createDataFrame(
         rows, f"split string, cell_id long, perturbation string, batch long, counts {COUNTS}, S_score double, G2M_score double"
     )
-    dense = cf.regress_covariates(df, [0, 1, 2]).orderBy("cell_id").collect()
+    dense = cf.regress_covariates(df, [0, 1, 2]).dense().orderBy("cell_id").collect()
     res = np.array([r["dense"] for r in dense])
     z = np.array([[1.0, r["S_score"], r["G2M_score"]] for r in dense])
     assert np.allclose(z.T @ res, 0.0, atol=1e-8)
