@@ -8,7 +8,7 @@ panel is a bounded dimension: it does not grow with the number of cells.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark import SparkContext
@@ -35,11 +35,3 @@ def mask_array(gene_ids: Iterable[int], n_genes: int) -> Column:
     mask = np.zeros(n_genes)
     mask[[int(g) for g in gene_ids]] = 1
     return constant_array(mask, "boolean")
-
-
-def value_array(values: Mapping[int, float], n_genes: int, default: float = 0.0) -> Column:
-    """Double array holding ``values[g]`` at position ``g`` and ``default`` elsewhere."""
-    array = np.full(n_genes, float(default))
-    for g, v in values.items():
-        array[int(g)] = float(v)
-    return constant_array(array, "double")

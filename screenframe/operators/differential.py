@@ -20,7 +20,6 @@ from screenframe import CONTROL_LABEL
 from screenframe.operators.escapers import label_table
 from screenframe.operators.matrix import map_values, to_long
 from screenframe.operators.normalize import log1p_values, normalize_total
-from screenframe.operators.ranking import broadcast_if_small
 from screenframe.session import cut_lineage
 
 SUMS = ["n", "total", "wins", "ties"]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenframe import CONTROL_LABEL
-from screenframe.functions.lookup import mask_array
 from screenframe.operators.matrix import counts_value_of, gene_sums, keep_genes, to_long
 from screenframe.session import cut_lineage
 

@@ -72,12 +72,6 @@ def rank_within_groups(
     ).drop("_pid", "_pos", "_first", "_offset", *order_names)
 
 
-def first_n(df: DataFrame, n: int, order_cols: list[str | Column], group_cols: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows of each group (or of the table) by ``order_cols``; exact."""
-    ranked = rank_within_groups(df, list(group_cols or []), order_cols, "_rank")
-    return ranked.filter(F.col("_rank") < n).drop("_rank")
-
-
 def _share(draw: str) -> Column:
     """The place of a 64-bit hash in its range, from 0 to 1."""
     return F.col(draw) / F.lit(2.0 ** 64) + F.lit(0.5)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenframe import CONTROL_LABEL
 from screenframe.operators import differential
 from screenframe.operators import escapers as esc
 from screenframe.operators import genes as gn
