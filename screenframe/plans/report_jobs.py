@@ -87,26 +87,21 @@ def report_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- metadata profiling ------------------------------------------------------------------
 
-def _screen_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.metadata_values(read_table(spark, data_dir, "screen_cells"), "cell_id", SCREEN_METADATA)
-
-
 def profile_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = pf.profile_columns(_screen_values(spark, data_dir), "screen_cells", SCREEN_METADATA, 4)
-    panel = pf.profile_columns(
-        pf.metadata_values(read_table(spark, data_dir, "gene_panel"), "gene_id", PANEL_METADATA), "gene_panel", PANEL_METADATA, 3
-    )
-    return cells.unionByName(panel)
+    """Distinct values and first examples of each metadata column of the cells and the gene panel."""
+    cells, panel = read_table(spark, data_dir, "screen_cells"), read_table(spark, data_dir, "gene_panel")
+    return pf.profile_columns(cells, "cell_id", SCREEN_METADATA, "screen_cells", 4).unionByName(
+        pf.profile_columns(panel, "gene_id", PANEL_METADATA, "gene_panel", 3))
 
 
 def profile_label_likeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.label_likeness(_screen_values(spark, data_dir), SCREEN_METADATA).select(
-        "column", "n_distinct", "n_sample", "n_gene_like", "passes"
-    )
+    """Whether each metadata column's first values look like gene symbols."""
+    return pf.label_likeness(read_table(spark, data_dir, "screen_cells"), "cell_id", SCREEN_METADATA)
 
 
 def detect_control_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.control_label(_screen_values(spark, data_dir), SCREEN_METADATA)
+    """The value of each metadata column that names control cells, if any does."""
+    return pf.control_label(read_table(spark, data_dir, "screen_cells"), "cell_id", SCREEN_METADATA)
 
 
 def _text_columns(spark: SparkSession, data_dir: str) -> list[str]:
@@ -115,13 +110,14 @@ def _text_columns(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def detect_label_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = _screen_values(spark, data_dir)
-    likeness = pf.label_likeness(values, SCREEN_METADATA)
+    """Name scores of the metadata columns and the one that holds the perturbation labels."""
+    likeness = pf.label_likeness(read_table(spark, data_dir, "screen_cells"), "cell_id", SCREEN_METADATA)
     return pf.label_column(likeness, SCREEN_METADATA, _text_columns(spark, data_dir)).select("column", "score", "chosen")
 
 
 def detect_batch_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.batch_columns(_screen_values(spark, data_dir), SCREEN_METADATA)
+    """The metadata columns whose names fit a batch best."""
+    return pf.batch_columns(read_table(spark, data_dir, "screen_cells"), "cell_id", SCREEN_METADATA)
 
 
 def label_value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,17 +146,16 @@ def metadata_detection_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [c for c in cells.columns if c != "cell_id"
                and not cells.schema[c].dataType.simpleString().startswith("array")]
     text = [c for c in columns if cells.schema[c].dataType.simpleString() == "string"]
-    values = pf.metadata_values(cells, "cell_id", columns)
-    label = pf.label_column(pf.label_likeness(values, columns), columns, text).filter("chosen").collect()
+    label = pf.label_column(pf.label_likeness(cells, "cell_id", columns), columns, text).filter("chosen").collect()
     rows = []
     if label:
         col, method = label[0]["column"], label[0]["method"]
         rows.append(("label_column", col, method))
-        ctrl = pf.control_label(values.filter(F.col("column") == col), [col]).first()
+        ctrl = pf.control_label(cells, "cell_id", [col]).first()
         rows.append(("control_label", ctrl["control_label"], ctrl["method"]))
     else:
         rows += [("label_column", None, "not_found"), ("control_label", None, "not_found")]
-    batch = pf.batch_columns(values, columns).filter("chosen").collect()
+    batch = pf.batch_columns(cells, "cell_id", columns).filter("chosen").collect()
     rows.append(("batch_column", batch[0]["column"], "vocabulary") if batch else ("batch_column", None, "not_found"))
     ev = {r["evidence"]: r for r in pf.keyword_evidence(_haystack(spark, data_dir), read_table(spark, data_dir, "gene_panel")).collect()}
     rows.append(("organism", ev["organism"]["value"], ev["organism"]["method"]))

@@ -40,7 +40,7 @@ def test_manifest_of_a_seed_without_labels(spark, tmp_path):
 
 def test_column_of_nulls_is_profiled(spark):
     table = spark.createDataFrame([(1, "a", None), (2, "b", None)], "id long, x string, y string")
-    got = pf.profile_columns(pf.metadata_values(table, "id", ["x", "y"]), "t", ["x", "y"], 1)
+    got = pf.profile_columns(table, "id", ["x", "y"], "t", 1)
     assert {r.column: (r.n_distinct, r.examples) for r in got.collect()} == {"x": (2, ["a"]), "y": (0, [])}
 
 
