@@ -160,7 +160,8 @@ for _code, _titles in {
             for x in ("", " License", f" {_area}", f" {_area} License") for y in ("", f" (CC {_code} {_version})")]
 
 SENTENCES |= {f"{licence.lower()}-text": wordings for licence, wordings in SUFFICIENT.items()}
-SENTENCES |= {f"{licence.lower()}-named": [f"<under> {n}" for n in names] for licence, names in NAMES.items()}
+SENTENCES |= {f"{licence.lower()}-named": [f"{before} {n}" for before in ("<under>", "<also>") for n in names]
+              for licence, names in NAMES.items()}
 
 #: Licences by the sentences that make them up, in order.
 RULES = [
@@ -184,25 +185,32 @@ RULES = [
     *((licence, [f"{licence.lower()}-named"]) for licence in NAMES),
 ]
 
-#: What stands for any names, up to 40 words, and for the words before a licence's name in a notice.
+#: What stands for any names, up to 40 words, for the words before a licence's name in a notice, and for those
+#: between it and the next name. The last hold only where the sentence before ends: ``\G`` in a text, the start
+#: in a sentence that was cut out.
 PLACEHOLDERS = {
     "<names>": r"(?:[ \n][a-z0-9]++){0,40}?",
-    "<under>": r"(?:(?:[ \n](?:this|the|all)(?:[ \n][a-z0-9]++){1,3}?[ \n](?:is|are))?"
-               r"[ \n](?:licensed|released|distributed|published|available|made[ \n]available)[ \n]under"
-               r"(?:[ \n]the[ \n]terms[ \n]of)?(?:[ \n](?:the|an?))?|(?:[ \n]spdx)?[ \n]license(?:[ \n]identifier)?)",
+    "<under>": r"(?:(?:[ \n](?:it|(?:this|the|all)(?:[ \n][a-z0-9]++){1,3}?)[ \n](?:is|are))?"
+               r"(?:[ \n](?:dual|also))?[ \n](?:licensed|released|distributed|published|available|made[ \n]available)[ \n]under"
+               r"(?:[ \n]the[ \n]terms[ \n]of)?(?:[ \n](?:either|any|both)(?:[ \n]of)?)?(?:[ \n](?:the|an?))?"
+               r"|(?:[ \n]spdx)?[ \n]license(?:[ \n]identifier)?)",
+    "<also>": r"(?:(?<=[a-z0-9])\G|\A)[ \n](?:and[ \n]or|and|or)(?:[ \n](?:the|an?))?",
 }
 
 
 #: A sentence of so many words is known inside a line as well; a shorter one could be part of a
-#: statement that says something else.
+#: statement that says something else, so only these words may follow it in its line.
 LONG_WORDS = 16
+_GOES_ON = r"(?=\n| (?:see|and|or|with|at[ \n]your[ \n]option)[ \n])"
 
 
 def _parts(sentence: str) -> list[str]:
     """Regular expressions that match, one after the other, a sentence in a normalised text."""
     words = re.findall("<[a-z]+>|[a-z0-9]+", sentence.lower())
     parts = [PLACEHOLDERS.get(w, "[ \n]" + w) for w in words]
-    return [*parts, "(?=[ \n])"] if len(words) >= LONG_WORDS else ["(?=\n)", *parts, r"(?=\n| see[ \n])"]
+    if len(words) >= LONG_WORDS:
+        return [*parts, "(?=[ \n])"]
+    return [*parts, _GOES_ON] if words[0] == "<also>" else ["(?=\n)", *parts, _GOES_ON]
 
 
 def _any_of(sequences: list[list[str]]) -> str:
@@ -218,7 +226,8 @@ def _normal(text: Column) -> Column:
     """Lower-case words with one character between them: a line break where a line or a sentence ends, else a space."""
     text = F.concat(F.lit("\n"), F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit("\n"))
     text = F.regexp_replace(text, r"[.!?:;][\"')\]*_]*\s", "\n")
-    return F.regexp_replace(F.regexp_replace(text, "[^a-z0-9\r\n]+", " "), " ?[\r\n][\r\n ]*", "\n")
+    text = F.regexp_replace(F.regexp_replace(text, "[^a-z0-9\r\n]+", " "), " ?[\r\n][\r\n ]*", "\n")
+    return F.concat(F.lit("\n"), text)  # so that no text begins as if it went on
 
 
 def known_sentences(text: Column, sentences: dict[str, str | list[str]] | None = None) -> Column:
@@ -240,11 +249,24 @@ def known_sentences(text: Column, sentences: dict[str, str | list[str]] | None =
     return F.transform(found, name_of)
 
 
+def _in_order(ids: list[str], rules: list[tuple[str, list[str]]]) -> str:
+    """A regular expression for sentences that follow one another with others in between.
+
+    What may not stand between them are sentences that would make the rule a longer one: a licence of four
+    clauses isn't also one of three.
+    """
+    longer = {i for _, others in rules if set(ids) < set(others) for i in others} - set(ids)
+    return "".join(
+        (rf"(?:\|(?!(?:{'|'.join(map(re.escape, sorted({i, *longer})))})\|)[^|]++)*+" if n else "") + rf"\|{re.escape(i)}(?=\|)"
+        for n, i in enumerate(ids))
+
+
 def licences(sentence_ids: Column, rules: list[tuple[str, list[str]]] | None = None) -> Column:
     """Sorted names of the licences whose rule the sequence of sentence identifiers meets."""
-    line = F.concat(F.lit("|"), F.array_join(sentence_ids, "||"), F.lit("|"))
-    met = [F.when(F.contains(line, F.lit("|" + "||".join(ids) + "|")), F.lit(name))
-           for name, ids in (rules or RULES)]
+    rules = rules or RULES
+    line = F.concat(F.lit("|"), F.array_join(sentence_ids, "|"), F.lit("|"))
+    met = [F.when(line.rlike(_in_order(ids, rules)) if len(ids) > 1 else F.array_contains(sentence_ids, ids[0]), F.lit(name))
+           for name, ids in rules]
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*met))))
 
 

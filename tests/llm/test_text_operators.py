@@ -117,6 +117,39 @@ def test_common_licences_and_notices(spark):
     assert [got[i] for i in range(len(got))] == [[x] if x else [] for x in expected.values()]
 
 
+def test_notices_that_name_several_licences(spark):
+    # Notices made up for this test.
+    expected = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (BSD-3-Clause AND MIT) OR ISC": ["BSD-3-Clause", "ISC", "MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */": ["GPL-2.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "This crate is dual-licensed under the MIT License\nand the Apache License 2.0.": ["Apache-2.0", "MIT"],
+        "It is licensed under the MIT license and comes without support.": ["MIT"],
+        "or MIT\nor the MIT License": [],
+        "Sold to nobody and MIT": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.scan_licences(rows).collect()}
+    assert [got[i] for i in range(len(got))] == list(expected.values())
+
+
+def test_sentences_of_one_licence_with_others_between(spark):
+    bsd2 = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]
+    bsd3 = [*bsd2[:3], "bsd-endorsement", bsd2[3]]
+    bsd4 = [*bsd2[:3], "bsd-advertising", *bsd3[3:]]
+    expected = [
+        (bsd2[:2] + ["mit-named"] + bsd2[2:], ["BSD-2-Clause", "MIT"]),
+        (bsd3[:4] + ["isc-named", "x"] + bsd3[4:], ["BSD-3-Clause", "ISC"]),
+        (bsd4, ["BSD-4-Clause"]), (bsd3 + bsd2, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (["bsd-grant"] * 3 + bsd2 * 2, ["BSD-2-Clause"]), (bsd2[1:] + bsd2[:1], []),
+        (["bsd-grant"] + ["x"] * 20_000 + bsd2[1:], ["BSD-2-Clause"]), ([], []),
+    ]
+    rows = spark.createDataFrame([(i, ids) for i, (ids, _) in enumerate(expected)], "i int, ids array<string>")
+    got = dict(rows.select("i", licences.licences(F.col("ids"))).collect())
+    assert [got[i] for i in range(len(got))] == [names for _, names in expected]
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 100, 1000])
 def test_permutation_is_one_to_one(spark, n):
     places = [r[0] for r in spark.range(n).select(sharding.permute(F.col("id"), n)).collect()]
