@@ -166,10 +166,11 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
          partition_pieces: int = PARTITION_PIECES) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
-    ``pieces`` needs a ``length`` of 1 to ``sequence_tokens``; other columns stay. Offsets in a
-    sequence leave no gap. An empty table gives an empty table.
+    ``pieces`` needs a ``length`` of 1 to ``sequence_tokens``; other columns stay, but for own ones named
+    ``sequence_id`` or ``offset``, which are replaced. Offsets in a sequence leave no gap. An empty table gives an
+    empty table.
     """
-    pieces = cut_lineage(pieces.withColumn("_key", F.monotonically_increasing_id()))
+    pieces = cut_lineage(pieces.drop("sequence_id", "offset").withColumn("_key", F.monotonically_increasing_id()))
     full = F.col("length") >= sequence_tokens
     left = pieces.where(~full).select(F.col("_key").alias("key"), "length")
     n, before, done, turn = left.count(), None, [], 0

@@ -44,9 +44,11 @@ def permute(number: Column, n: int, seed: int = 0) -> Column:
 def number_rows(rows: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``rows`` with ``row_number`` from 0 without gaps, the same however the rows are partitioned.
 
+    An own column of that name is replaced and plays no part in the order.
     Ids are dealt to buckets by hash and ordered within. Rows with equal ids are ordered by
     their other columns; entirely equal rows can stand for each other.
     """
+    rows = rows.drop("row_number")
     bucket = F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
     sizes = rows.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

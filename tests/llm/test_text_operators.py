@@ -64,6 +64,35 @@ def test_benchmark_passages(spark, docs):
     assert docs.where(nobody["n_hit"] > 0).count() == 0
 
 
+def test_benchmark_passages_against_every_window(spark):
+    # Made-up texts of few words, so that windows of three words often meet.
+    rng = np.random.default_rng(8)
+    words = ["a", "B", "é", "漢", "x1", "-", "İ", "b\x00c", "_"]
+    texts = [" ".join(rng.choice(words, rng.integers(0, 30))) for _ in range(150)]
+    items = {f"i{i}": " ".join(rng.choice(words, rng.integers(0, 7))) for i in range(25)}
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
+    expected = {}
+    for i, text in enumerate(texts):
+        own, hit, found = split(text), set(), set()
+        for name, item in items.items():
+            asked = split(item)
+            for w in [asked[k:k + 3] for k in range(max(1, len(asked) - 2))] if asked else []:
+                for k in range(len(own) - len(w) + 1):
+                    if own[k:k + len(w)] == w:
+                        hit |= set(range(k, k + len(w)))
+                        found.add(name)
+        expected[i] = (len(own), len(hit), sorted(found))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    asked = spark.createDataFrame(list(items.items()) * 2, "item_id string, text string")
+    for block in (10_000, 100):  # one automaton, and several
+        found = decontamination.find_passages(spark, asked, F.col("text"), window=3, block_chars=block)
+        got = {r[0]: (r[1].n_words, r[1].n_hit, r[1]["items"]) for r in docs.select("doc_id", found).collect()}
+        assert got == expected
+
+
 def test_licences_by_ordered_sentences(spark):
     s = licences.SENTENCES
     bsd = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]
@@ -162,6 +191,8 @@ def test_shards_are_equal_and_reproducible(docs, nothing):
     assert sorted((r.shard, r.slot) for r in first) == sorted((i % 4, i // 4) for i in range(len(ODD)))
     assert [r.text_crc32 for r in first] == [zlib.crc32((t or "").encode()) for t in ODD]
     assert sharding.shard_rows(nothing, 4).count() == 0
+    own = sharding.number_rows(docs.withColumn("row_number", F.lit("own")))
+    assert sorted(r.row_number for r in own.collect()) == list(range(len(ODD)))
 
 
 def test_near_duplicates_against_all_pairs(spark, docs, nothing):
@@ -218,6 +249,9 @@ def test_packing_is_whole_and_tight(docs, nothing):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= size
+    assert len(ends) <= -(-sum(ends.values()) // size) + 1
+    own = pieces.withColumn("offset", F.lit("own")).withColumn("sequence_id", F.lit("own"))
+    assert sorted(r.offset for r in packing.pack(own, size, partition_pieces=4).collect()) == sorted(r.offset for r in packed)
     assert packing.pack(nothing.select("doc_id", F.lit(1).alias("length"))).count() == 0
 
 
