@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenframe.llm import decontamination, labelled, packing, quality, simhash, toxicity
-from screenframe.session import new_output_dir
+from screenframe.session import cut_lineage, new_output_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without an id go if one with an id is near, and else where their texts are equal.
     """
-    found = simhash.near_duplicates(docs)
+    found = cut_lineage(simhash.near_duplicates(docs))
     others = found.where("not doc_id <=> component_id").select("doc_id", "text_hash")
     rest = labelled.match_documents(docs, others, "left_anti")
     repeated = found.where("doc_id <=> component_id").groupBy("doc_id", "text_hash").count().where("count > 1")
