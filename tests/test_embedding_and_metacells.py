@@ -32,6 +32,16 @@ def test_coordinates_match_singular_vectors(spark):
         np.testing.assert_allclose(found, m @ v, atol=1e-8)
 
 
+def test_close_eigenvalues_take_one_pass(spark):
+    x = np.random.default_rng(5).normal(size=(300, 60))
+    cells = spark.createDataFrame([("train", i, row.tolist()) for i, row in enumerate(x)],
+                                  "split string, cell_id long, dense array<double>").repartition(3)
+    values = DenseValues(cells, list(range(60)))
+    want = embedding.signed(np.linalg.svd(x, full_matrices=False)[2][:4].T)
+    np.testing.assert_allclose(embedding.pca_axes(values, 4, max_passes=1)["train"], want, atol=1e-8)
+    np.testing.assert_allclose(embedding.pca_axes(values, 4, product_genes=0)["train"], want, atol=1e-5)
+
+
 def test_lane_offset_shrinks_and_groups_stay_apart(spark):
     rng = np.random.default_rng(2)
     n = 400
