@@ -22,6 +22,8 @@ from screenframe.sources.cache import listed_files
 from screenframe.sources.screen_rows import ingest_screen_rows
 from screenframe.sources.store import path_exists
 
+#: Size of the files that one micro-batch takes. Each batch has a fixed cost, so there must not be one for every small file.
+BATCH_BYTES = 1 << 30
 #: Staged rows lie in this many folders by cell, so that few are opened to find the earlier rows of some cells.
 BUCKETS = 16
 
@@ -69,14 +71,15 @@ def _current_state(spark: SparkSession, source: str, state_dir: str) -> str:
 
 
 def run_stream(spark: SparkSession, source: str, panel: GenePanel, state_dir: str,
-               max_files_per_trigger: int = 1) -> str:
+               max_bytes_per_trigger: int = BATCH_BYTES) -> str:
     """Process all files of the Parquet table ``source`` not processed yet; returns the folder of the resulting tables.
 
     ``source`` is one file or a folder of part files. ``state_dir`` must belong to this source, gene panel and
     version of the rules; later calls and calls after a stop go on from there.
     """
     out_dir = _current_state(spark, source, state_dir)
-    stream = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).option(
+        "maxBytesPerTrigger", max_bytes_per_trigger)
     if listed_files(spark, [source])[0][0].rstrip("/").endswith("/" + source.rstrip("/").rsplit("/", 1)[1]):
         folder, name = source.rstrip("/").rsplit("/", 1)  # a stream reads folders, here for one file
         stream = stream.option("pathGlobFilter", name).parquet(folder)

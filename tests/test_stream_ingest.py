@@ -1,5 +1,8 @@
 """Ingest of a stream of files against the ingest of the whole table, on rows made up here."""
 
+import glob
+import os
+
 import pytest
 
 from screenframe.plans import jobs
@@ -42,6 +45,16 @@ def test_stop_between_two_files(spark, folder):
     assert _both(spark, folder)[0] == whole  # nothing new
 
 
+def test_small_files_share_a_batch(spark, folder):
+    for rows in (FIRST, SECOND):
+        _deliver(spark, folder, rows)
+    stream, whole = _both(spark, folder)
+    assert stream == whole == [(1, 0, 2.0), (1, 2, 1.0), (2, 1, 3.0), (6, 0, 7.0)]
+    root = spark.conf.get("spark.checkpoint.dir")
+    state = max(glob.glob(f"{root}/screen_rows_stream_ingest/*/0"), key=os.path.getmtime)
+    assert os.listdir(f"{state}/decisions") == ["batch_id=0"]
+
+
 def test_replaced_files_are_read_afresh(spark, folder):
     _deliver(spark, folder, FIRST)
     _both(spark, folder)
