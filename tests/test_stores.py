@@ -28,7 +28,7 @@ def test_table_whose_writing_was_stopped_is_built_again(spark, tmp_path):
     assert store.table("t", build).count() == 3 and len(built) == 2
 
 
-def test_second_triage_does_not_read_the_rows(spark, tmp_path):
+def test_second_triage_does_not_read_the_rows(spark, tmp_path, capsys):
     rows = [(i, "a" if i % 2 else "non-targeting", 1, [0, 1], [0.0 if i % 2 else 5.0, 2.0]) for i in range(20)]
     raw = spark.createDataFrame(rows, "cell_id long, gene string, gem_group long, gene_idx array<int>, umi array<float>")
     panel = GenePanel.from_table(spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "gene_id int, gene string"))
@@ -46,6 +46,10 @@ def test_second_triage_does_not_read_the_rows(spark, tmp_path):
     assert len(want) == 30 and sorted(map(tuple, triage(no_rows).clean_long().collect())) == want
     status = {r.gene: r.status for r in triage(no_rows).kept_genes.collect()}
     assert status == {"a": "pass", "b": "pass", "c": "marker"}
+    capsys.readouterr()
+    triage(no_rows).escaper_kept.groupBy("perturbation").count().explain()
+    assert "counts" not in capsys.readouterr().out.replace("total_counts", "").replace("pct_counts_mt", "")  # labels and own values are enough
+    assert triage(no_rows).store.has("clean_cells")
 
 
 def test_failing_target_is_rescued(spark):
