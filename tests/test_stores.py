@@ -83,3 +83,24 @@ def test_samples_have_the_exact_size_and_members(spark):
     drawn = [{r[0] for r in splits.sample_cells(cells.repartition(n), 500, 3).collect()} for n in (2, 5)]
     assert len(drawn[0]) == 500 and drawn[0] == drawn[1] != {r[0] for r in splits.sample_cells(cells, 500, 4).collect()}
     assert splits.sample_values(cells, 700).count() == 700 and splits.sample_cells(cells, 5000).count() == 3000
+
+
+def test_resumable_aggregation_reads_each_cell_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [("train", f"G{i % 7}", i, [(0, float(i)), (2, 1.0)]) for i in range(42)]
+    plain = spark.createDataFrame(rows, f"split string, perturbation string, cell_id long, counts {COUNTS}")
+    assignment = metacells.assign_by_rank(plain, 3)
+    watched = plain.mapInPandas(counted, plain.schema)
+    found = metacells.aggregate_resumable(watched, assignment, str(tmp_path / "store"), n_buckets=4)
+    assert sorted(found.collect()) == sorted(metacells.aggregate(plain, assignment).collect())
+    assert read.value == len(rows)
+    metacells.aggregate_resumable(watched, assignment, str(tmp_path / "store"), n_buckets=4).count()
+    assert read.value == len(rows)
+    empty = metacells.aggregate_resumable(plain.limit(0), assignment.limit(0), str(tmp_path / "empty"), n_buckets=2)
+    assert empty.count() == 0
