@@ -104,3 +104,26 @@ def test_resumable_aggregation_reads_each_cell_once(spark, tmp_path):
     assert read.value == len(rows)
     empty = metacells.aggregate_resumable(plain.limit(0), assignment.limit(0), str(tmp_path / "empty"), n_buckets=2)
     assert empty.count() == 0
+
+
+def test_malformed_rows_are_told_apart(spark):
+    """The broken rows are made up for this test."""
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, [0, 2], [1.0, 0.0], None), (2, [], [], None), (3, None, [1.0], "null_array"), (4, [0], [], "length_mismatch"),
+            (5, [0, None], [1.0, 1.0], "position_outside_panel"), (6, [-2], [1.0], "position_outside_panel"),
+            (7, [3], [1.0], "position_outside_panel"), (8, [1, 1], [1.0, 1.0], "repeated_position"),
+            *[(9 + i, [0, 1], [1.0, x], "invalid_count") for i, x in enumerate((nan, inf, -0.5, -1.0, None))],
+            (20, [0, 1], [1.0, None], "conflicting_rows"), (20, [0, 1], [None, 1.0], "conflicting_rows")]
+    raw = spark.createDataFrame([(i, "A", 1, genes, values) for i, genes, values, _ in rows],
+                                "cell_id long, gene string, gem_group long, gene_idx array<int>, umi array<float>")
+    panel = GenePanel(spark.createDataFrame([(i, f"G{i}") for i in range(3)], "gene_id int, gene string"), 3)
+    found = ingest_screen_rows(raw, panel)
+    assert sorted((r["cell_id"], r["reason"]) for r in found.quarantine.collect()) == [(i, why) for i, *_, why in rows if why]
+    assert {r["cell_id"]: [tuple(e) for e in r["counts"]] for r in found.cells.collect()} == {1: [(0, 1.0)], 2: []}
+
+
+def test_median_total_takes_one_sum_per_cell(spark):
+    cells = spark.createDataFrame([(0, [(0, 4.0)]), (0, []), (0, [(1, 8.0)]), (1, [])], f"split int, counts {COUNTS}")
+    medians = normalize.split_median_totals(cells)
+    assert {r["split"]: r["target"] for r in medians.collect()} == {0: 6.0, 1: None}
+    assert medians._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
