@@ -12,31 +12,41 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from screenframe import CONTROL_LABEL
 from screenframe.operators.escapers import label_table
-from screenframe.operators.matrix import map_values, to_long
-from screenframe.operators.normalize import log1p_values, normalize_total
+from screenframe.operators.matrix import to_long
+from screenframe.operators.normalize import normalize_total
 from screenframe.session import cut_lineage
 
 SUMS = ["n", "total", "wins", "ties"]
 
 
-def comparable_values(cells: DataFrame) -> DataFrame:
-    """Values scaled to the median total of all cells, as ``ln(1 + v)`` rounded to 9 places, so that equal ones tie."""
-    scaled = log1p_values(normalize_total(cells.withColumn("_all", F.lit(0)), by="_all"))
-    return map_values(scaled, lambda v, e: F.round(v, 9)).drop("_all")
+def _rounded(v: Column) -> Column:
+    """``round(v, 9)`` of values from 0 to 700. Decimal arithmetic, which is slow, decides only close to a half."""
+    units = v * 1e9
+    close = F.abs(units - F.floor(units) - 0.5) < 1e-3
+    return F.when(close, F.round(v, 9)).otherwise(F.floor(units + 0.5) / 1e9)
 
 
-def _count_runs(rows: pd.DataFrame, control: str, below: dict[int, int]) -> pd.DataFrame:
+def comparable_values(cells: DataFrame, *keep: str) -> DataFrame:
+    """``*keep, gene_id, value``: counts scaled to the median total of all cells, as ``ln(1 + v)`` rounded to 9 places.
+
+    Rounding makes equal values tie.
+    """
+    scaled = normalize_total(cells.withColumn("_all", F.lit(0)), by="_all")
+    return to_long(scaled, *keep).withColumn("value", _rounded(F.log1p("value")))
+
+
+def _count_runs(rows: pd.DataFrame, control: int, below: dict[int, int]) -> pd.DataFrame:
     """Sums per label and gene over complete runs of equal values, sorted; ``below`` has the controls before, per gene."""
     gene, value = rows["gene_id"].to_numpy(), rows["value"].to_numpy()
     starts = np.flatnonzero(np.append(True, (gene[1:] != gene[:-1]) | (value[1:] != value[:-1])))
     run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
-    controls = np.bincount(run, rows["perturbation"] == control, len(starts))
+    controls = np.bincount(run, rows["label"] == control, len(starts))
     before = np.cumsum(controls) - controls
     firsts = np.flatnonzero(np.append(True, np.diff(gene[starts]) != 0))
     genes_runs = np.diff(np.append(firsts, len(starts)))
@@ -47,28 +57,33 @@ def _count_runs(rows: pd.DataFrame, control: str, below: dict[int, int]) -> pd.D
     below.clear()
     below[last] = before[-1] + controls[-1]
 
-    labels, names = pd.factorize(rows["perturbation"])
+    labels, names = pd.factorize(rows["label"].to_numpy())
     pair, n = np.unique(run * len(names) + labels, return_counts=True)
     run, label = pair // len(names), names[pair % len(names)]
     at, own = controls[run], label == control
     together = np.where(own, n, at + n)
     ties = together ** 3.0 - together - np.where(own, 0, at ** 3.0 - at)
-    sums = pd.DataFrame({"perturbation": label, "gene_id": gene[starts[run]], "n": n, "total": n * value[starts[run]],
+    sums = pd.DataFrame({"label": label, "gene_id": gene[starts[run]], "n": n, "total": n * value[starts[run]],
                          "wins": n * (before[run] + at / 2), "ties": ties})
-    return sums.groupby(["perturbation", "gene_id"], as_index=False).sum()
+    return sums.groupby(["label", "gene_id"], as_index=False).sum()
 
 
 def rank_sums(cells: DataFrame, control: str = CONTROL_LABEL) -> DataFrame:
-    """Per label and gene with stored values: their number and total, ``wins`` over stored control values, and ``ties``.
+    """Per label and gene with stored counts, as ``comparable_values``: their number and total, ``wins`` over stored control values, and ``ties``.
 
     A win counts one for each control value below and a half for each equal one. ``ties`` is what runs of equal values add
     to the sum of ``t³ - t``, for other labels beyond what the controls alone add.
     """
     parts = max(1, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    stored = to_long(cells, "perturbation").repartitionByRange(parts, "gene_id", "value")
+    # Values travel with the number of their label, which is shorter than its name.
+    labels = cut_lineage(label_table(cells).select(
+        "perturbation", F.row_number().over(Window.orderBy("perturbation")).alias("label")))
+    own = labels.where(F.col("perturbation") == control).first()
+    number = own["label"] if own else 0
+    stored = comparable_values(cells.join(F.broadcast(labels), "perturbation"), "label").repartitionByRange(parts, "gene_id", "value")
     # Partition numbers mean something only for one physical layout: fix it.
     stored = cut_lineage(stored.sortWithinPartitions("gene_id", "value").withColumn("_part", F.spark_partition_id()))
-    found = stored.groupBy("_part", "gene_id").agg(F.count_if(F.col("perturbation") == control).alias("_n"))
+    found = stored.groupBy("_part", "gene_id").agg(F.count_if(F.col("label") == number).alias("_n"))
     earlier = Window.partitionBy("gene_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     found = found.select("_part", "gene_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("below"))
 
@@ -80,14 +95,15 @@ def rank_sums(cells: DataFrame, control: str = CONTROL_LABEL) -> DataFrame:
             open_run = (rows["gene_id"] == rows["gene_id"].iloc[-1]) & (rows["value"] == rows["value"].iloc[-1])
             waiting, rows = rows[open_run], rows[~open_run]
             if len(rows):
-                yield _count_runs(rows, control, below)
+                yield _count_runs(rows, number, below)
         if waiting is not None:
-            yield _count_runs(waiting, control, below)
+            yield _count_runs(waiting, number, below)
 
     # As many rows as partitions and genes; a broadcast join leaves the order of rows as it is.
-    joined = stored.join(F.broadcast(found), ["_part", "gene_id"]).select("perturbation", "gene_id", "value", "below")
-    partial = joined.mapInPandas(count, "perturbation string, gene_id int, n long, total double, wins double, ties double")
-    return partial.groupBy("perturbation", "gene_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+    joined = stored.join(F.broadcast(found), ["_part", "gene_id"]).select("label", "gene_id", "value", "below")
+    partial = joined.mapInPandas(count, "label int, gene_id int, n long, total double, wins double, ties double")
+    sums = partial.groupBy("label", "gene_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+    return sums.join(F.broadcast(labels), "label").drop("label")
 
 
 @F.pandas_udf(DoubleType())
@@ -106,7 +122,7 @@ def differential_expression(cells: DataFrame, genes: DataFrame, control: str = C
     """
     sizes = cut_lineage(label_table(cells))
     n_control = sizes.where(F.col("perturbation") == control).agg(F.max("n_cells")).first()[0]
-    sums = cut_lineage(rank_sums(comparable_values(cells), control))
+    sums = cut_lineage(rank_sums(cells, control))
     controls = sums.where(F.col("perturbation") == control).select(
         "gene_id", *[F.col(c).alias(f"_{c}") for c in ("n", "total", "ties")])
     grid = sizes.where((F.col("perturbation") != control) & F.lit(bool(n_control))).crossJoin(

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from screenframe.operators import differential
 
@@ -60,3 +61,10 @@ def test_rank_sums_with_ties(spark, rows_in_batch):
     scores = {r.perturbation: r.score for r in differential.deg_counts(tested).collect()}
     assert scores["a"] >= 1 and scores["c"] == 0
     assert differential.differential_expression(cells, genes, "none such").count() == 0
+
+
+def test_values_are_rounded_like_decimals(spark):
+    values = [0.0, 0.1234567885, 1.0000000005, 2.5e-10, 5e-10, 3.9999999995, 12.3456789014999, math.log1p(3), 650.1234567895]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    found = rows.select(differential._rounded(F.col("v")).alias("own"), F.round("v", 9).alias("decimal")).collect()
+    assert all(r["own"] == r["decimal"] for r in found)
