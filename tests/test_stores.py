@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from screenframe.operators import genes, metacells, normalize, splits
@@ -11,6 +12,7 @@ from screenframe.operators.matrix import GenePanel
 from screenframe.operators.qc import CellQcParams
 from screenframe.plans.triage import ScreenTriage, TriageParams
 from screenframe.sources.screen_rows import ingest_screen_rows
+from screenframe.sources.sinks import write_parts
 from screenframe.sources.store import TableStore
 
 COUNTS = "array<struct<gene_id:int,value:double>>"
@@ -127,3 +129,14 @@ def test_median_total_takes_one_sum_per_cell(spark):
     medians = normalize.split_median_totals(cells)
     assert {r["split"]: r["target"] for r in medians.collect()} == {0: 6.0, 1: None}
     assert medians._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
+
+
+def test_rows_go_to_their_folders_without_a_sort(spark, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: (
+        seen.append(int(spark.conf.get(setting))), write(self, *args))[1])
+    before, rows = spark.conf.get(setting), spark.range(60).select("id", (F.col("id") % 6).cast("string").alias("split"))
+    write_parts(rows, str(tmp_path / "parts"), "split")
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(os.listdir(tmp_path / "parts"))[-6:] == [f"split={i}" for i in range(6)]
+    assert {(r.id, int(r.split)) for r in spark.read.parquet(str(tmp_path / "parts")).collect()} == {(i, i % 6) for i in range(60)}
