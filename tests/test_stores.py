@@ -140,3 +140,14 @@ def test_rows_go_to_their_folders_without_a_sort(spark, tmp_path, monkeypatch):
     assert seen[0] > 1 and spark.conf.get(setting) == before
     assert sorted(os.listdir(tmp_path / "parts"))[-6:] == [f"split={i}" for i in range(6)]
     assert {(r.id, int(r.split)) for r in spark.read.parquet(str(tmp_path / "parts")).collect()} == {(i, i % 6) for i in range(60)}
+
+
+def test_metacells_are_averaged_one_at_a_time(spark, capsys):
+    cells = spark.createDataFrame([("train", "A", i, [(0, float(i)), (3, 1.0)]) for i in range(4)] + [("val", "A", 9, [])],
+                                  "split string, perturbation string, cell_id long, counts array<struct<gene_id:int,value:double>>")
+    placed = cells.select("split", "perturbation", "cell_id", (F.col("cell_id") % 2).cast("int").alias("metacell"))
+    means = metacells.aggregate(cells, placed, [0, 2, 3])
+    means.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    want = [("train", "A", 0, 0, 1.0, 2), ("train", "A", 0, 3, 1.0, 2), ("train", "A", 1, 0, 2.0, 2), ("train", "A", 1, 3, 1.0, 2)]
+    assert sorted(map(tuple, means.collect())) == sorted(map(tuple, metacells.aggregate(cells, placed).collect())) == want
