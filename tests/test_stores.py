@@ -151,3 +151,10 @@ def test_metacells_are_averaged_one_at_a_time(spark, capsys):
     assert "Aggregate" not in capsys.readouterr().out
     want = [("train", "A", 0, 0, 1.0, 2), ("train", "A", 0, 3, 1.0, 2), ("train", "A", 1, 0, 2.0, 2), ("train", "A", 1, 3, 1.0, 2)]
     assert sorted(map(tuple, means.collect())) == sorted(map(tuple, metacells.aggregate(cells, placed).collect())) == want
+
+
+def test_tasks_share_a_table_that_one_task_stored(spark, tmp_path):
+    numbers = spark.range(4_000_000, numPartitions=1).select(F.rand(1).alias("x"))
+    stored = TableStore(spark, str(tmp_path)).table("numbers", lambda: numbers)
+    read = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(read) == 4_000_000 and max(read) < 2_000_000
